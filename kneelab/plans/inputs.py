@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kneelab.operators import curve as K
 from kneelab.operators import runs as R
+from kneelab.params import FEATURES_B
 from kneelab.sources.tables import read_table
 
 
@@ -60,3 +61,22 @@ def verdict_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.diagnose(verdict_signals(spark, data_dir))
+
+
+def features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach-model features per run (set B) and the mean-latency label.
+
+    CPU is the rolling-median smoothed reading, rho is utilization against the
+    service's peak per-batch mean throughput, AI the arithmetic intensity.
+    """
+    d = R.add_intensity(R.add_utilization(runs_smoothed(spark, data_dir)))
+    return d.select("run_id", "service_id", "wall_clock_time",
+                    F.col("batch_size").cast("double").alias("batch_size"),
+                    F.col("cpu_smooth").alias("cpu_usage_clean"), "throughput", "cv_latency", "rho",
+                    F.col("ai").alias("AI"), "peak",
+                    (F.col("avg_latency_ms") > 20.0).cast("int").alias("label"))
+
+
+def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with every set B feature present (the rows models train and score on)."""
+    return features(spark, data_dir).na.drop(subset=list(FEATURES_B))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kneelab.operators import runs as R
 from kneelab.operators import statistics as S
 from kneelab.params import FEATURES_B
 from kneelab.plans import inputs
@@ -77,17 +76,8 @@ def rank_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breach-model features per run (set B) and the mean-latency label.
-
-    CPU is the rolling-median smoothed reading, rho is utilization against the
-    service's peak per-batch mean throughput, AI the arithmetic intensity.
-    """
-    d = R.add_intensity(R.add_utilization(inputs.runs_smoothed(spark, data_dir)))
-    return d.select("run_id", "service_id", "wall_clock_time",
-                    F.col("batch_size").cast("double").alias("batch_size"),
-                    F.col("cpu_smooth").alias("cpu_usage_clean"), "throughput", "cv_latency", "rho",
-                    F.col("ai").alias("AI"), "peak",
-                    (F.col("avg_latency_ms") > 20.0).cast("int").alias("label"))
+    """Breach-model features per run (set B) and the mean-latency label."""
+    return inputs.features(spark, data_dir)
 
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
