@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import duckdb
 import numpy as np
@@ -22,7 +22,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, np.generic):
         v = v.item()
@@ -34,6 +34,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, date):
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):
