@@ -72,14 +72,18 @@ SESSION_COLUMNS = ("session_id", "n_events", "n_critical", "n_alert", "n_warning
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per session: level and outcome counts, rates and health, kept current by a checkpointed stream.
+    """Per session: level and outcome counts, rates and health, kept current by a checkpointed stream."""
+    return summarise_sessions(spark, stream_table(spark, data_dir, "inference_log"), work_dir(spark, "session_summary"))
+
+
+def summarise_sessions(spark: SparkSession, log_stream: DataFrame, root: str) -> DataFrame:
+    """Run the session summary over an event-log stream with its checkpoint below ``root``.
 
     The stream drops redelivered records, labels events and updates one
-    aggregate row per session; a restart resumes from the checkpoint, so no
-    record is counted twice.
+    aggregate row per session; a restart on the same ``root`` resumes from
+    the checkpoint, so no record is counted twice.
     """
-    root = work_dir(spark, "session_summary")
-    log = sinks.dedup_by_id(stream_table(spark, data_dir, "inference_log"), "record_id", "logged_at")
+    log = sinks.dedup_by_id(log_stream, "record_id", "logged_at")
     events = flat_events(log).where(F.col("breach_probability").isNotNull())
     sinks.upsert_changelog(events.groupBy("session_id").agg(*_session_counts(events)),
                            f"{root}/changes", f"{root}/checkpoint")

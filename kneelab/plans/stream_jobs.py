@@ -52,8 +52,13 @@ def telemetry(spark: SparkSession, data_dir: str, lateness: str | None = None) -
 
 def stream_dedup_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every distinct telemetry event once in a Parquet table, resumable from its checkpoint."""
-    root = work_dir(spark, "telemetry_table")
-    sinks.append_files(telemetry(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return land_events(spark, stream_table(spark, data_dir, "telemetry_stream"), work_dir(spark, "telemetry_table"))
+
+
+def land_events(spark: SparkSession, raw_stream: DataFrame, root: str) -> DataFrame:
+    """Append the distinct events of a raw telemetry stream to ``{root}/table`` exactly once."""
+    events = sinks.dedup_by_id(raw_stream, "event_id", "arrival_time")
+    sinks.append_files(events, f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table").select(*TELEMETRY_COLUMNS)
 
 
@@ -134,9 +139,12 @@ def service_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_metrics_windows(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """Per service and 15-second window: request and breach counts, last-value gauges and running totals."""
-    root = work_dir(spark, "live_metrics")
-    sinks.upsert_changelog(L.metric_windows(telemetry(spark, data_dir, lateness)), f"{root}/changes",
-                           f"{root}/checkpoint")
+    return live_metrics(spark, telemetry(spark, data_dir, lateness), work_dir(spark, "live_metrics"))
+
+
+def live_metrics(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Run the windowed live metrics over a deduplicated event stream, checkpointed below ``root``."""
+    sinks.upsert_changelog(L.metric_windows(events), f"{root}/changes", f"{root}/checkpoint")
     d = sinks.latest(spark, f"{root}/changes", ["service_id", "window_start"])
     # one row per window: the running totals sort windows, never events
     w = Window.partitionBy("service_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
@@ -147,9 +155,12 @@ def live_metrics_windows(spark: SparkSession, data_dir: str, lateness: str | Non
 
 def latency_histogram_stream(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """Per service and hour: cumulative latency counts at fixed bounds, with the sum and count."""
-    root = work_dir(spark, "latency_histogram")
-    wide = L.latency_histogram(telemetry(spark, data_dir, lateness))
-    flat = wide.withColumn("hour", F.col("w.start")).drop("w")
+    return latency_histograms(spark, telemetry(spark, data_dir, lateness), work_dir(spark, "latency_histogram"))
+
+
+def latency_histograms(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Run the hourly cumulative histogram over a deduplicated event stream, checkpointed below ``root``."""
+    flat = L.latency_histogram(events).withColumn("hour", F.col("w.start")).drop("w")
     sinks.upsert_changelog(flat, f"{root}/changes", f"{root}/checkpoint")
     d = sinks.latest(spark, f"{root}/changes", ["service_id", "hour"])
     return L.histogram_rows(d.withColumn("w", F.struct(F.col("hour").alias("start"))).drop("hour")).select(
