@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kneelab.operators import cost as K
 from kneelab.operators import curve as V
 from kneelab.plans import inputs
+from kneelab.session import work_dir
 from kneelab.sources.reports import nest_report, write_report
 from kneelab.sources.tables import read_table
 
@@ -23,14 +24,26 @@ def cost_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.request_cost(curve, inputs.services(spark, data_dir))
 
 
-def cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per service and batch size: dollar cost per request and the efficiency score."""
-    return cost_points(spark, data_dir).select(*COST_COLUMNS)
+def _points_table(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Write the cost points once and read them back, so the report steps do not recompute them."""
+    cost_points(spark, data_dir).write.mode("overwrite").parquet(f"{root}/points")
+    return spark.read.parquet(f"{root}/points")
 
 
-def cost_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Per service and batch size: dollar cost per request and the efficiency score.
+
+    Writes one JSON report per service below ``target``: prices, the optimal
+    and the cheapest-compute batch size and the per-batch records.
+    """
+    root = target or work_dir(spark, "cost_report")
+    pts = _points_table(spark, data_dir, root)
+    write_report(cost_documents(pts), f"{root}/reports", by="service_id")
+    return pts.select(*COST_COLUMNS)
+
+
+def cost_documents(pts: DataFrame) -> DataFrame:
     """One report per service: prices, the best-scoring and cheapest-compute batch and per-batch records."""
-    pts = cost_points(spark, data_dir)
     prices = pts.groupBy("service_id").agg(
         F.first("cpu_cost_per_hour").alias("cpu_cost_per_hour"),
         F.first("breach_penalty_usd").alias("sla_penalty_per_breach"),
@@ -42,10 +55,6 @@ def cost_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.join(prices, "service_id", "inner")
 
 
-def write_cost_reports(spark: SparkSession, data_dir: str, path: str) -> None:
-    write_report(cost_report_documents(spark, data_dir), path, by="service_id")
-
-
 def pareto_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating points not dominated on latency and total cost per request."""
     d = K.pareto_frontier(cost_points(spark, data_dir))
@@ -59,24 +68,33 @@ def scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("service_id", "scenario", "batch_size", "score", "winner")
 
 
-def batch_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommended batch size per service by majority vote, with margin and yearly savings."""
-    pts = cost_points(spark, data_dir)
+RECOMMENDATION_COLUMNS = ("service_id", "recommended_batch", "votes", "latency_first", "cost_first", "safety_first",
+                          "safety_margin", "daily_savings_usd", "annual_savings_usd")
+
+
+def recommendations(spark: SparkSession, data_dir: str, pts: DataFrame) -> DataFrame:
     d = K.recommend(K.scenario_scores(pts), pts, inputs.services(spark, data_dir))
-    return d.select("service_id", "recommended_batch", "votes", "latency_first", "cost_first", "safety_first",
-                    "safety_margin", "daily_savings_usd", "annual_savings_usd")
+    return d.select(*RECOMMENDATION_COLUMNS)
 
 
-def recommendation_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommendation per service with its frontier and dominated batch-size lists."""
-    pts = cost_points(spark, data_dir)
-    lists = K.frontier_lists(K.pareto_frontier(pts))
-    return batch_recommendation(spark, data_dir).join(lists, "service_id", "left").withColumn(
-        "generated_at", F.current_timestamp())
+def batch_recommendation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Recommended batch size per service by majority vote, with margin and yearly savings.
 
+    Writes one recommendation JSON per service below ``target``, with the
+    batch sizes on the cost-latency frontier and the dominated ones.
+    """
+    root = target or work_dir(spark, "batch_recommendation")
+    pts = _points_table(spark, data_dir, root)
+    recommendations(spark, data_dir, pts).write.mode("overwrite").parquet(f"{root}/table")
+    rec = spark.read.parquet(f"{root}/table")
+    write_report(recommendation_documents(rec, pts), f"{root}/reports", by="service_id")
+    return rec.select(*RECOMMENDATION_COLUMNS)
 
-def write_recommendations(spark: SparkSession, data_dir: str, path: str) -> None:
-    write_report(recommendation_documents(spark, data_dir), path, by="service_id")
+
+def recommendation_documents(rec: DataFrame, pts: DataFrame) -> DataFrame:
+    """The recommendation per service with its frontier and dominated batch-size lists."""
+    lists = K.frontier_lists(K.pareto_frontier(pts))
+    return rec.join(lists, "service_id", "left").withColumn("generated_at", F.current_timestamp())
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:

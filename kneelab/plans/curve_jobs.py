@@ -6,13 +6,18 @@ service over at most one row per distinct batch size.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kneelab.operators import capacity as P
 from kneelab.operators import curve as K
 from kneelab.operators.aggregates import class_members
+from kneelab.params import DEFAULT_ALARMS
 from kneelab.plans import inputs
+from kneelab.session import work_dir
+from kneelab.sources.reports import nest_report, write_csv, write_report
 
 
 def operating_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +88,26 @@ def bottleneck_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("service_id", "batch_size", "from_resource", "to_resource")
 
 
-def bottleneck_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six alarms and the first matching bottleneck rule per operating point."""
-    d = inputs.verdicts(spark, data_dir)
-    return d.select("service_id", "batch_size", "avg_latency_ms", "throughput", "cpu_usage", "cv_latency",
-                    "sla_breach_pct", "latency_growth", "tput_collapse_pct", "n_alarms", "bottleneck_type",
-                    "severity", "confidence", "recommendation")
+VERDICT_COLUMNS = ("service_id", "batch_size", "avg_latency_ms", "throughput", "cpu_usage", "cv_latency",
+                   "sla_breach_pct", "latency_growth", "tput_collapse_pct", "n_alarms", "bottleneck_type", "severity",
+                   "confidence", "recommendation")
+
+
+def bottleneck_verdicts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Six alarms and the first matching bottleneck rule per operating point.
+
+    Writes below ``target`` the verdict table, the verdicts as headed CSV
+    (the alarms as JSON text) and one JSON report per service with the alarm
+    thresholds and the generation time; returns the verdict table.
+    """
+    root = target or work_dir(spark, "bottleneck_verdicts")
+    d = inputs.verdicts(spark, data_dir).withColumn("alarms", F.struct(*K.ALARMS))
+    d.select(*VERDICT_COLUMNS, "alarms").write.mode("overwrite").parquet(f"{root}/table")
+    v = spark.read.parquet(f"{root}/table")
+    write_csv(v, f"{root}/csv")
+    report = nest_report(v, ["service_id"], "batch_size", params=asdict(DEFAULT_ALARMS), records="verdicts")
+    write_report(report, f"{root}/reports", by="service_id")
+    return v.select(*VERDICT_COLUMNS)
 
 
 def bottleneck_alarms(spark: SparkSession, data_dir: str) -> DataFrame:

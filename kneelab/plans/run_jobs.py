@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from kneelab.functions import columns as C
 from kneelab.operators import runs as R
 from kneelab.plans import inputs
+from kneelab.session import work_dir
 from kneelab.sources.tables import read_table
 
 
-def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean run table: declared schema, ms latencies, NaN and CPU zero as NULL, tags normalised."""
     d = R.label_breach(inputs.runs(spark, data_dir))
     return d.select("run_id", "service_id", "host", "build", "wall_clock_time", "batch_size", "repeat_index",
@@ -23,6 +24,17 @@ def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                     "throughput", "cpu_usage", "memory_usage", "scenario", "regime", "breach")
 
 
+def telemetry_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the clean run table to ``target`` (replacing it) and return the table as written.
+
+    Without a target the table goes to a fresh folder below the shared
+    checkpoint folder.
+    """
+    target = target or f"{work_dir(spark, 'telemetry_ingest')}/runs"
+    clean_runs(spark, data_dir).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def label_breach(spark: SparkSession, data_dir: str) -> DataFrame:
     """OK / BREACH per run by p95 against 20 ms, with the mean-rule flag beside it."""
     d = R.label_breach(inputs.runs(spark, data_dir))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from kneelab.operators import aggregates as A
 from kneelab.operators import runs as R
 from kneelab.plans import inputs
+from kneelab.session import work_dir
+from kneelab.sources.reports import write_csv
 
 
 def breach_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,22 +99,44 @@ def enriched_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.number_runs(R.assign_band(d))
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's per-batch summary with average item cost and band."""
+DASHBOARD_COLUMNS = ("service_id", "batch_size", "avg_latency_ms", "p95_latency_ms", "p99_latency_ms",
+                     "avg_throughput", "avg_cpu_pct", "breach_rate_pct", "avg_cost_usd", "regime")
+ENRICHED_COLUMNS = ("run_id", "service_id", "batch_size", "wall_clock_time", "run_number", "avg_latency_ms",
+                    "p95_latency_ms", "p99_latency_ms", "throughput", "cpu_raw", "breach", "label", "cost_usd",
+                    "band", "size_group")
+
+
+def _dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     d = A.dashboard_summary(R.item_cost(R.label_breach(inputs.runs(spark, data_dir))))
-    return d.select("service_id", "batch_size", "avg_latency_ms", "p95_latency_ms", "p99_latency_ms",
-                    "avg_throughput", "avg_cpu_pct", "breach_rate_pct", "avg_cost_usd", "regime")
+    return d.select(*DASHBOARD_COLUMNS)
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The dashboard's per-batch summary with average item cost and band.
+
+    Writes the dashboard's files below ``target``: the enriched runs (label,
+    item cost, band, run number) as headed CSV, breaches and runs per band,
+    and the list of breaching runs. The enriched runs are written once and
+    every output, the summary included, is read from them.
+    """
+    root = target or work_dir(spark, "dashboard")
+    enriched_runs(spark, data_dir).select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(f"{root}/runs")
+    runs = spark.read.parquet(f"{root}/runs")
+    write_csv(runs, f"{root}/runs_csv")
+    write_csv(A.band_breaches(runs), f"{root}/band_breaches_csv")
+    write_csv(runs.where(F.col("breach")), f"{root}/breaching_runs_csv")
+    return A.dashboard_summary(runs).select(*DASHBOARD_COLUMNS)
 
 
 def alert_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from the dashboard summary: critical breach rate, any breach, or p95 above 15 ms."""
-    d = A.alert_conditions(dashboard_summary(spark, data_dir))
+    d = A.alert_conditions(_dashboard(spark, data_dir))
     return d.select("service_id", "batch_size", "level", "breach_rate_pct", "p95_latency_ms")
 
 
 def text_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text digest per service, a line per operating point in batch-size order."""
-    d = A.text_digest(dashboard_summary(spark, data_dir))
+    d = A.text_digest(_dashboard(spark, data_dir))
     return d.select("service_id", "n_points", "n_breaching", "lines")
 
 
