@@ -2,12 +2,14 @@
 
 ``flag_outliers`` marks runs whose latency is far from the other runs of the
 same service and batch size, by z-score and by the IQR fence. The group
-statistics are one aggregate (combined map-side), joined back to the runs.
+statistics are one aggregate (combined map-side), joined back to the runs;
+adaptive execution broadcasts them once their measured size is small.
 
 ``kmeans_by_group`` fits one k-means model per group (for example per
 service) with Lloyd's algorithm. Every iteration is one pass over the points:
-each point is joined to its group's centroids (a table of k rows per group,
-small enough to broadcast) and the new centroids are a ``groupBy`` average.
+each point is joined to its group's centroids (k rows per group, built on
+the driver, so Spark knows their exact size and broadcasts them when they
+are small) and the new centroids are a ``groupBy`` average.
 Only the centroids, k rows per group, come back to the driver between
 iterations, so the lineage of the points never grows and a group that holds a
 third of all rows is spread over as many tasks as any other data.
@@ -35,7 +37,7 @@ def flag_outliers(runs: DataFrame, keys: Sequence[str], value: str, z_limit: flo
     stats = present.groupBy(*keys).agg(
         F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"),
         F.percentile(value, 0.25).alias("_q1"), F.percentile(value, 0.75).alias("_q3"))
-    d = present.join(F.broadcast(stats), list(keys), "inner")
+    d = present.join(stats, list(keys), "inner")
     sd = F.when(F.col("_sd") != 0, F.col("_sd"))
     iqr = F.col("_q3") - F.col("_q1")
     d = d.withColumns({
@@ -53,7 +55,7 @@ def zscore_by_group(df: DataFrame, keys: Sequence[str], cols: Sequence[str], pre
     for c in cols:
         aggs += [F.avg(c).alias(f"_m_{c}"), F.stddev_pop(c).alias(f"_s_{c}")]
     stats = df.groupBy(*keys).agg(*aggs)
-    d = df.join(F.broadcast(stats), list(keys), "inner")
+    d = df.join(stats, list(keys), "inner")
     d = d.withColumns({f"{prefix}{c}": F.coalesce((F.col(c) - F.col(f"_m_{c}"))
                                                   / F.when(F.col(f"_s_{c}") != 0, F.col(f"_s_{c}")), F.lit(0.0))
                        for c in cols})
@@ -71,7 +73,7 @@ def _farthest(points: DataFrame, keys: Sequence[str], dims: Sequence[str], chose
               ) -> DataFrame:
     """Per group, the point farthest from its nearest chosen centre (ties broken by a hash of ``tiebreak``)."""
     centres = chosen.groupBy(*keys).agg(F.collect_list("_c").alias("_cs"))
-    d = points.join(F.broadcast(centres), list(keys), "inner")
+    d = points.join(centres, list(keys), "inner")
     nearest = F.array_min(F.transform("_cs", lambda c: _sq_dist(dims, c)))
     d = d.withColumn("_d", nearest)
     best = F.max_by(F.array(*[F.col(c) for c in dims]), F.struct(F.col("_d"), -F.xxhash64(tiebreak)))
@@ -92,7 +94,7 @@ def _initial_centres(points: DataFrame, keys: Sequence[str], dims: Sequence[str]
 def _assign(points: DataFrame, keys: Sequence[str], dims: Sequence[str], centres: DataFrame) -> DataFrame:
     """Nearest centre index of each point; a tie goes to the lowest index."""
     table = centres.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("cluster", "centre"))).alias("_cs"))
-    d = points.join(F.broadcast(table), list(keys), "inner")
+    d = points.join(table, list(keys), "inner")
     scored = F.transform("_cs", lambda s: F.struct(_sq_dist(dims, s["centre"]).alias("d"),
                                                    s["cluster"].alias("cluster")))
     return d.withColumn("cluster", F.array_min(scored)["cluster"]).drop("_cs")
@@ -142,7 +144,7 @@ def kmeans_by_group(spark: SparkSession, points: DataFrame, keys: Sequence[str],
     """
     order = order or dims[0]
     distinct = points.groupBy(*keys).agg(F.count_distinct(*[F.col(c) for c in dims]).alias("_nd"))
-    pts = points.join(F.broadcast(distinct.where(F.col("_nd") >= k).select(*keys)), list(keys), "inner")
+    pts = points.join(distinct.where(F.col("_nd") >= k).select(*keys), list(keys), "inner")
     key_types = [pts.schema[c].dataType for c in keys]
     n = len(keys)
 

@@ -76,7 +76,7 @@ def equal_bin_histogram(values: DataFrame, keys: Sequence[str], value: str, bins
                                     F.count(value).alias("_n")).withColumn("_nb", bins)
     width = (F.col("_hi") - F.col("_lo")) / F.col("_nb")
     rng = rng.withColumn("_width", width)
-    j = values.join(F.broadcast(rng.select(*keys, "_lo", "_hi", "_nb", "_width")), list(keys), "inner")
+    j = values.join(rng.select(*keys, "_lo", "_hi", "_nb", "_width"), list(keys), "inner")
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_width")).cast("int") + F.lit(1),
                 F.col("_nb").cast("int")))
