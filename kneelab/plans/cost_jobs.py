@@ -10,7 +10,7 @@ from kneelab.operators import cost as K
 from kneelab.operators import curve as V
 from kneelab.plans import inputs
 from kneelab.session import work_dir
-from kneelab.sources.reports import nest_report, write_report
+from kneelab.sources.reports import nest_report, read_report, write_report
 from kneelab.sources.tables import read_table
 
 COST_COLUMNS = ("service_id", "batch_size", "avg_latency_ms", "sla_breach_pct", "cost_per_call_usd",
@@ -42,6 +42,17 @@ def cost_report(spark: SparkSession, data_dir: str, target: str | None = None) -
     return pts.select(*COST_COLUMNS)
 
 
+def cost_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-batch records of the written per-service cost reports, read back into a table.
+
+    The reports are nested JSON documents, one per service; reading their
+    record arrays back must give the cost report itself.
+    """
+    root = work_dir(spark, "cost_report_records")
+    cost_report(spark, data_dir, target=root)
+    return read_report(spark, f"{root}/reports", field="per_batch_costs").select(*COST_COLUMNS)
+
+
 def cost_documents(pts: DataFrame) -> DataFrame:
     """One report per service: prices, the best-scoring and cheapest-compute batch and per-batch records."""
     prices = pts.groupBy("service_id").agg(

@@ -126,6 +126,28 @@ def monitor_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("service_id", "day", "log_type", "run_index", "event_id", "level", "total_events")
 
 
+def monitor_log_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's written session log read back: one flat row per logged event with its outcome.
+
+    Reads the nested JSON event lines with a declared schema, keeps the
+    inference events and derives alert, actual and outcome from the nested
+    model output and ground truth, as a reader of the log would.
+    """
+    root = work_dir(spark, "monitor_log_outcomes")
+    write_session_log(spark, land_scored_events(spark, data_dir, root), root)
+    schema = _record_schema(spark, data_dir).add("log_type", "string").add("run_index", "long")
+    log = spark.read.schema(schema).options(**JSON_OPTIONS).json(f"{root}/log/events")
+    ev = log.where(F.col("log_type") == "INFERENCE_EVENT").select(
+        "event_id", "service_id", "session_id", "run_index", "logged_at",
+        F.col("model_output.breach_probability").alias("breach_probability"),
+        F.col("model_output.threshold_used").alias("threshold_used"),
+        F.col("ground_truth.latency_ms").alias("latency_ms"),
+        F.col("ground_truth.sla_threshold_ms").alias("sla_threshold_ms"))
+    ev = ev.withColumns({"alert": F.col("breach_probability") >= F.col("threshold_used"),
+                         "actual": F.col("latency_ms") > F.col("sla_threshold_ms")})
+    return ev.withColumn("outcome", Q.outcome(F.col("alert"), F.col("actual")))
+
+
 def service_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alert quality of the monitor per service: confusion counts, precision, recall, fpr, health."""
     events = read_table(spark, data_dir, "telemetry_stream").dropDuplicates(["event_id"])

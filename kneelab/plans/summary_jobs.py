@@ -143,3 +143,33 @@ def text_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def breaching_run_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's list of runs whose p95 breaches the limit."""
     return enriched_runs(spark, data_dir).filter(F.col("breach"))
+
+
+def service_sla_compliance(spark: SparkSession, data_dir: str, default_ms: float = 20.0) -> DataFrame:
+    """Per service: breach rate of runs (p95) under the service's own latency limit and under the default.
+
+    A service without its own limit uses ``default_ms``. budget_used_pct is
+    the own-limit breach rate as a percentage of the service's error budget
+    (NULL without a budget); status is EXCEEDED above the budget, OK within
+    it, NO BUDGET without one.
+    """
+    svc = inputs.services(spark, data_dir).select(
+        "service_id", F.coalesce("sla_limit_ms", F.lit(default_ms)).alias("sla_limit_ms"), "error_budget")
+    runs = inputs.runs(spark, data_dir).select("service_id", "p95_latency_ms")
+    d = runs.join(svc, "service_id", "left").withColumn(
+        "sla_limit_ms", F.coalesce("sla_limit_ms", F.lit(default_ms)))
+    p95 = F.col("p95_latency_ms")
+    d = d.groupBy("service_id", "sla_limit_ms", "error_budget").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(p95 > F.col("sla_limit_ms"), 1)).alias("breaches"),
+        F.count(F.when(p95 > F.lit(default_ms), 1)).alias("default_breaches"))
+    d = d.withColumns({
+        "breach_rate": F.col("breaches") / F.col("runs"),
+        "default_breach_rate": F.col("default_breaches") / F.col("runs"),
+    })
+    budget = F.when(F.col("error_budget") > 0, F.col("error_budget"))
+    d = d.withColumn("budget_used_pct", F.lit(100.0) * F.col("breach_rate") / budget)
+    status = (F.when(F.col("budget_used_pct").isNull(), "NO BUDGET")
+              .when(F.col("breach_rate") > F.col("error_budget"), "EXCEEDED").otherwise("OK"))
+    return d.select("service_id", "sla_limit_ms", "runs", "breaches", "breach_rate", "default_breaches",
+                    "default_breach_rate", "error_budget", "budget_used_pct", status.alias("status"))
