@@ -91,21 +91,30 @@ def _initial_centres(points: DataFrame, keys: Sequence[str], dims: Sequence[str]
     return chosen
 
 
-def _assign(points: DataFrame, keys: Sequence[str], dims: Sequence[str], centres: DataFrame) -> DataFrame:
-    """Nearest centre index of each point; a tie goes to the lowest index."""
-    table = centres.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("cluster", "centre"))).alias("_cs"))
+def _assign(points: DataFrame, keys: Sequence[str], dims: Sequence[str], table: DataFrame) -> DataFrame:
+    """Nearest centre index of each point; a tie goes to the lowest index.
+
+    ``table`` has one row per group with ``_cs``, the group's centres as
+    (cluster, centre) structs in cluster order.
+    """
     d = points.join(table, list(keys), "inner")
     scored = F.transform("_cs", lambda s: F.struct(_sq_dist(dims, s["centre"]).alias("d"),
                                                    s["cluster"].alias("cluster")))
     return d.withColumn("cluster", F.array_min(scored)["cluster"]).drop("_cs")
 
 
-def _centre_rows(spark: SparkSession, rows: list, keys: Sequence[str], key_types: Sequence[T.DataType]
-                 ) -> DataFrame:
-    schema = T.StructType([*[T.StructField(k, t) for k, t in zip(keys, key_types)],
-                           T.StructField("cluster", T.IntegerType()),
+def _centre_table(spark: SparkSession, rows: list, keys: Sequence[str], key_types: Sequence[T.DataType]
+                  ) -> DataFrame:
+    """One row per group holding its centres, built on the driver from the (small) centre list."""
+    centre = T.StructType([T.StructField("cluster", T.IntegerType()),
                            T.StructField("centre", T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame(rows, schema)
+    schema = T.StructType([*[T.StructField(k, t) for k, t in zip(keys, key_types)],
+                           T.StructField("_cs", T.ArrayType(centre))])
+    n = len(keys)
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(tuple(r[:n]), []).append((r[n], r[n + 1]))
+    return spark.createDataFrame([(*g, sorted(cs)) for g, cs in groups.items()], schema)
 
 
 def _ordered(rows: list, n_keys: int, rank_dim: int = 0) -> list:
@@ -143,10 +152,13 @@ def kmeans_by_group(spark: SparkSession, points: DataFrame, keys: Sequence[str],
     its previous centre.
     """
     order = order or dims[0]
-    distinct = points.groupBy(*keys).agg(F.count_distinct(*[F.col(c) for c in dims]).alias("_nd"))
-    pts = points.join(distinct.where(F.col("_nd") >= k).select(*keys), list(keys), "inner")
-    key_types = [pts.schema[c].dataType for c in keys]
+    key_types = [points.schema[c].dataType for c in keys]
     n = len(keys)
+    distinct = points.groupBy(*keys).agg(F.count_distinct(*[F.col(c) for c in dims]).alias("_nd"))
+    # the groups come to the driver anyway (k centres each); a local table of them joins without a shuffle
+    groups = [tuple(r) for r in distinct.where(F.col("_nd") >= k).select(*keys).collect()]
+    eligible = spark.createDataFrame(groups, T.StructType([T.StructField(c, t) for c, t in zip(keys, key_types)]))
+    pts = points.join(eligible, list(keys), "inner")
 
     init = _initial_centres(pts, keys, dims, k, order, tiebreak)
     rows = [(*[r[c] for c in keys], 0, list(r["_c"])) for r in init.collect()]
@@ -160,8 +172,7 @@ def kmeans_by_group(spark: SparkSession, points: DataFrame, keys: Sequence[str],
     current = _ordered(numbered, n)
 
     for _ in range(max_iter):
-        centres = _centre_rows(spark, current, keys, key_types)
-        assigned = _assign(pts, keys, dims, centres)
+        assigned = _assign(pts, keys, dims, _centre_table(spark, current, keys, key_types))
         means = assigned.groupBy(*keys, "cluster").agg(*[F.avg(c).alias(c) for c in dims])
         moved = {(*[r[c] for c in keys], r["cluster"]): [r[c] for c in dims] for r in means.collect()}
         nxt = [(*r[:n], r[n], moved.get((*r[:n], r[n]), r[n + 1])) for r in current]
@@ -169,4 +180,4 @@ def kmeans_by_group(spark: SparkSession, points: DataFrame, keys: Sequence[str],
         if _same(nxt, current, n):
             break
         current = nxt
-    return _assign(pts, keys, dims, _centre_rows(spark, current, keys, key_types))
+    return _assign(pts, keys, dims, _centre_table(spark, current, keys, key_types))

@@ -27,7 +27,7 @@ def cluster_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     so each Lloyd iteration reads a plain table instead of recomputing the
     CPU smoothing.
     """
-    runs = inputs.runs_smoothed(spark, data_dir).na.drop(subset=list(REGIME_DIMS))
+    runs = inputs.smoothed_table(spark, data_dir).na.drop(subset=list(REGIME_DIMS))
     z = A.zscore_by_group(runs.select("run_id", "service_id", *REGIME_DIMS), ["service_id"], REGIME_DIMS)
     path = f"{work_dir(spark, 'cluster_regimes')}/points"
     z.select("run_id", "service_id", *[f"z_{c}" for c in REGIME_DIMS]).write.mode("overwrite").parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kneelab.operators import curve as K
 from kneelab.operators import runs as R
 from kneelab.params import FEATURES_B
+from kneelab.session import materialize
 from kneelab.sources.tables import read_table
 
 
@@ -32,6 +33,12 @@ def runs_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.patch_median(d, "cpu_usage", "cpu_smooth", "cpu_patched")
 
 
+def smoothed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``runs_smoothed`` written once and read back: the smoothing chain is the costliest shared step, and
+    the verdict, feature and regime jobs read its result in more than one branch."""
+    return materialize(spark, runs_smoothed(spark, data_dir), "smoothed_runs")
+
+
 def services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service catalogue: fixed size (one row per service), safe to broadcast."""
     return F.broadcast(read_table(spark, data_dir, "services"))
@@ -54,7 +61,7 @@ def curve_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curve with smoothed CPU and p95 breach share, plus the six bottleneck alarms."""
-    c = K.operating_curve(runs_smoothed(spark, data_dir), cpu="cpu_smooth").withColumnRenamed(
+    c = K.operating_curve(smoothed_table(spark, data_dir), cpu="cpu_smooth").withColumnRenamed(
         "breach_pct", "sla_breach_pct")
     return K.bottleneck_signals(c)
 
@@ -69,7 +76,7 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     CPU is the rolling-median smoothed reading, rho is utilization against the
     service's peak per-batch mean throughput, AI the arithmetic intensity.
     """
-    d = R.add_intensity(R.add_utilization(runs_smoothed(spark, data_dir)))
+    d = R.add_intensity(R.add_utilization(smoothed_table(spark, data_dir)))
     return d.select("run_id", "service_id", "wall_clock_time",
                     F.col("batch_size").cast("double").alias("batch_size"),
                     F.col("cpu_smooth").alias("cpu_usage_clean"), "throughput", "cv_latency", "rho",

@@ -61,7 +61,7 @@ def regime_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spiked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.spike_flags(inputs.runs_smoothed(spark, data_dir))
+    return A.spike_flags(inputs.smoothed_table(spark, data_dir))
 
 
 def spike_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/kneelab/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the shared checkpoint folder and read it back.
+
+    Used where an expensive intermediate result feeds several branches of a
+    plan: without it, each branch would recompute it (column pruning makes
+    the branches differ, so Spark cannot reuse their shuffles). The written
+    table also cuts the lineage, so a lost executor recomputes from it.
+    """
+    path = f"{work_dir(spark, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
