@@ -11,8 +11,9 @@ crosses a block boundary through a small per-block table: one row per
 * ``running_sum``     exact running total in series order
 * ``fill_forward``    last present value at or before each row
 * ``fill_backward``   first present value at or after each row
-* ``centred_frame``   re-blocks rows by position and copies the boundary rows,
-                      so a ``rowsBetween(-k, k)`` window is exact inside blocks
+* ``halo_frame``      copies into each time block the few rows before and after
+                      it, so a ``rowsBetween(-k, k)`` window is exact per block
+* ``fill_both``       forward and backward fill in one pass
 
 ``block`` must be non-decreasing along the order within a series (a
 truncated timestamp, a hash range, a coarse score band).
@@ -109,26 +110,62 @@ def fill_backward(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return _fill(df, keys, order, block, value, out, forward=False)
 
 
-def centred_frame(df: DataFrame, keys: Sequence[str], pos: str, before: int, after: int,
-                  chunk_rows: int = 4096) -> DataFrame:
-    """Re-block a positioned series so that a frame of ``before``/``after`` rows is exact.
+def halo_frame(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
+               before: int, after: int) -> DataFrame:
+    """Add halo rows so that ``rowsBetween(-before, after)`` over ``partitionBy(*keys, BLOCK)`` is exact.
 
-    Every row goes to its home chunk ``(pos - 1) div chunk_rows`` and is copied
-    to the neighbouring chunk when a row there needs it in its frame. The
-    result has columns ``_chunk`` and ``_home``; window over
-    ``partitionBy(*keys, "_chunk").orderBy(pos)`` and keep ``_home`` rows.
+    The ``before`` rows that precede a block's first row are the last rows
+    of earlier blocks, and each is within the last ``before`` rows of its own
+    block; likewise the ``after`` rows following a block are among the first
+    ``after`` rows of later blocks. So only those edge rows (at most
+    ``before + after`` per block, a table that grows with the time span, not
+    the row count) are ordered per series, and the neighbours of each
+    block's first and last row are copied into the block. The result carries
+    ``_blk`` and ``_home`` (False on copies); window over
+    ``partitionBy(*keys, "_blk").orderBy(*order)`` and keep ``_home`` rows.
     """
-    if chunk_rows < before + after + 1:
-        raise ValueError("chunk_rows must exceed the frame width")
-    p = F.col(pos)
-
-    def chunk(c: Column) -> Column:
-        return F.floor((c - F.lit(1)) / F.lit(chunk_rows)).cast("long")
-
-    home = chunk(p)
-    targets = F.array_distinct(F.array(chunk(F.greatest(p - F.lit(after), F.lit(1))), home,
-                                       chunk(p + F.lit(before))))
-    return (df.withColumn("_homechunk", home)
-            .withColumn("_chunk", F.explode(targets))
-            .withColumn("_home", F.col("_chunk") == F.col("_homechunk"))
-            .drop("_homechunk"))
+    cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    d = _with_block(df, block)
+    wa = Window.partitionBy(*keys, BLOCK).orderBy(*[c.asc() for c in cols])
+    wd = Window.partitionBy(*keys, BLOCK).orderBy(*[c.desc() for c in cols])
+    d = d.withColumn("_ra", F.row_number().over(wa)).withColumn("_rd", F.row_number().over(wd))
+    payload = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in payload])
+    we = Window.partitionBy(*keys).orderBy(*cols)
+    edges = d.where((F.col("_ra") <= after) | (F.col("_rd") <= before))
+    edges = edges.select(*keys, BLOCK, "_ra", "_rd",
+                         F.array(*[F.lag(row, i).over(we) for i in range(1, before + 1)]).alias("_prev"),
+                         F.array(*[F.lead(row, i).over(we) for i in range(1, after + 1)]).alias("_next"))
+    copies = F.concat(F.when(F.col("_ra") == 1, F.col("_prev")).otherwise(F.array().cast(edges.schema["_prev"].dataType)),
+                      F.when(F.col("_rd") == 1, F.col("_next")).otherwise(F.array().cast(edges.schema["_next"].dataType)))
+    halo = (edges.select(*keys, BLOCK, F.explode(copies).alias("_row")).where(F.col("_row").isNotNull())
+            .select(*keys, BLOCK, "_row.*").withColumn("_home", F.lit(False)))
+    home = d.drop("_ra", "_rd").withColumn("_home", F.lit(True))
+    return home.unionByName(halo.select(*home.columns))
+
+
+def fill_both(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: str,
+              value: str, forward_out: str, backward_out: str) -> DataFrame:
+    """Forward and backward fill of ``value`` in one pass; ``block`` names an existing block column.
+
+    Inside each block a window carries the last present value in both
+    directions; a per-block table of edge values (one row per block) carries
+    them across blocks.
+    """
+    cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    wf = Window.partitionBy(*keys, block).orderBy(*[c.asc() for c in cols]).rowsBetween(Window.unboundedPreceding, 0)
+    wb = Window.partitionBy(*keys, block).orderBy(*[c.desc() for c in cols]).rowsBetween(Window.unboundedPreceding,
+                                                                                           0)
+    d = df.withColumn("_lf", F.last(value, ignorenulls=True).over(wf)).withColumn(
+        "_lb", F.last(value, ignorenulls=True).over(wb))
+    when_present = F.when(F.col(value).isNotNull(), F.struct(*cols))
+    edge = d.groupBy(*keys, block).agg(F.max_by(F.col(value), when_present).alias("_ef"),
+                                       F.min_by(F.col(value), when_present).alias("_eb"))
+    before = Window.partitionBy(*keys).orderBy(F.col(block).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col(block).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = edge.select(*keys, block, F.last("_ef", ignorenulls=True).over(before).alias("_cf"),
+                        F.last("_eb", ignorenulls=True).over(after).alias("_cb"))
+    return (d.join(carry, [*keys, block], "inner")
+            .withColumn(forward_out, F.coalesce(F.col("_lf"), F.col("_cf")))
+            .withColumn(backward_out, F.coalesce(F.col("_lb"), F.col("_cb")))
+            .drop("_lf", "_lb", "_cf", "_cb"))

@@ -79,20 +79,20 @@ def smooth_median(runs: DataFrame, value: str = "cpu_usage", out: str = "cpu_smo
 
     The frame is ``width`` runs in series order and crosses batch sizes. A
     frame with one present reading is enough; an even count averages the two
-    middle values (``percentile`` 0.5 interpolates linearly).
+    middle values (``percentile`` 0.5 interpolates linearly). Each series is
+    worked on in time blocks; the two rows on either side of a block are
+    copied into it, so the frame is exact at block edges.
     """
     half = width // 2
     keys = list(order.keys)
-    d = series.positions(runs, keys, _order(order), _block(order), out="_pos")
-    d = series.centred_frame(d, keys, "_pos", before=half, after=half)
-    w = Window.partitionBy(*keys, "_chunk").orderBy("_pos").rowsBetween(-half, half)
+    cols = _order(order)
+    d = series.halo_frame(runs, keys, cols, _block(order), before=half, after=half)
+    w = Window.partitionBy(*keys, series.BLOCK).orderBy(*cols).rowsBetween(-half, half)
     d = (d.withColumn("_median", F.percentile(F.col(value), 0.5).over(w))
          .filter(F.col("_home")).drop("_home"))
-    chunk = F.col("_chunk")
-    d = series.fill_forward(d, keys, [F.col("_pos")], chunk, "_median", "_fwd")
-    d = series.fill_backward(d, keys, [F.col("_pos")], chunk, "_median", "_bwd")
+    d = series.fill_both(d, keys, cols, series.BLOCK, "_median", "_fwd", "_bwd")
     return (d.withColumn(out, F.coalesce("_median", "_fwd", "_bwd"))
-            .drop("_median", "_fwd", "_bwd", "_chunk", "_pos"))
+            .drop("_median", "_fwd", "_bwd", series.BLOCK))
 
 
 def patch_median(runs: DataFrame, value: str = "cpu_usage", smooth: str = "cpu_smooth",
