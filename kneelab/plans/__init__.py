@@ -20,7 +20,7 @@ def _part(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The standalone SQL statement of job ``name``, with shared prefixes expanded."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for part in ("runs", "curve", "verdicts", "stress", "phase", "roof", "cost", "calls", "log", "live"):
+    for part in ("runs", "curve", "verdicts", "stress", "phase", "roof", "cost", "summary", "requests", "calls", "log", "live"):
         token = "{" + part + "}"
         if token in text:
             text = text.replace(token, _part(part))

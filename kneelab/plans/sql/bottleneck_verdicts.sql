@@ -2,23 +2,5 @@
 {verdicts}
 SELECT service_id, batch_size, lat AS avg_latency_ms, tp AS throughput, cpu AS cpu_usage, cv AS cv_latency,
        breach_pct AS sla_breach_pct, growth AS latency_growth, collapse AS tput_collapse_pct, n_alarms,
-       CASE WHEN n_alarms = 0 AND breach_pct = 0 THEN 'healthy'
-            WHEN a_t AND a_l THEN 'throughput_collapse'
-            WHEN a_n AND a_l AND NOT a_c THEN 'computation_scaling'
-            WHEN a_c AND a_l THEN 'cpu_saturation'
-            WHEN a_v AND NOT a_c THEN 'scheduling_noise'
-            WHEN n_alarms > 0 THEN 'degrading' ELSE 'low_risk' END AS bottleneck_type,
-       CASE WHEN n_alarms = 0 AND breach_pct = 0 THEN 'healthy'
-            WHEN a_t AND a_l THEN CASE WHEN a_s THEN 'critical' ELSE 'high' END
-            WHEN a_n AND a_l AND NOT a_c THEN 'high'
-            WHEN a_c AND a_l THEN CASE WHEN coalesce(cpu > 90, false) THEN 'critical' ELSE 'high' END
-            WHEN a_v AND NOT a_c THEN CASE WHEN coalesce(breach_pct < 50, false) THEN 'medium' ELSE 'high' END
-            WHEN n_alarms > 0 THEN CASE WHEN n_alarms = 1 THEN 'medium' ELSE 'high' END ELSE 'low' END AS severity,
-       CASE WHEN n_alarms = 0 AND breach_pct = 0 THEN 'high'
-            WHEN a_t AND a_l THEN CASE WHEN n_alarms >= 3 THEN 'high' ELSE 'medium' END
-            WHEN a_n AND a_l AND NOT a_c THEN CASE WHEN a_s THEN 'high' ELSE 'medium' END
-            WHEN a_c AND a_l THEN CASE WHEN a_t THEN 'high' ELSE 'medium' END
-            WHEN a_v AND NOT a_c THEN 'medium'
-            WHEN n_alarms > 0 THEN 'low' ELSE 'medium' END AS confidence,
-       NULL AS recommendation
-FROM vs
+       bottleneck_type, severity, confidence, NULL AS recommendation
+FROM vv

@@ -1,8 +1,8 @@
 {runs}
 {verdicts}
 , obs AS (
-  SELECT service_id, min(batch_size) FILTER (WHERE a_t AND a_l AND NOT (n_alarms = 0 AND breach_pct = 0)) AS observed
-  FROM vs GROUP BY service_id
+  SELECT service_id, min(batch_size) FILTER (WHERE bottleneck_type = 'throughput_collapse') AS observed
+  FROM vv GROUP BY service_id
 ), q AS (
   SELECT service_id, batch_size, 1.0 - tp / max(tp) OVER (PARTITION BY service_id) AS rho FROM vc
 ), l AS (

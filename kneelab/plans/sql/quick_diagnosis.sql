@@ -1,11 +1,3 @@
 {runs}
 {verdicts}
-SELECT service_id, batch_size,
-       CASE WHEN a_t AND a_l THEN 'throughput_collapse' WHEN a_c AND a_l THEN 'cpu_saturation'
-            WHEN a_v AND NOT a_c THEN 'scheduling_noise' WHEN coalesce(collapse > 20, false) THEN 'degrading'
-            ELSE 'healthy' END AS bottleneck_type,
-       CASE WHEN a_t AND a_l THEN CASE WHEN a_s THEN 'critical' ELSE 'high' END WHEN a_c AND a_l THEN 'high'
-            WHEN a_v AND NOT a_c THEN 'medium' WHEN coalesce(collapse > 20, false) THEN 'medium'
-            ELSE 'low' END AS severity,
-       NULL AS advice
-FROM vs
+SELECT service_id, batch_size, quick_type AS bottleneck_type, quick_severity AS severity, NULL AS advice FROM vv
