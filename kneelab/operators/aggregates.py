@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kneelab.functions import columns as C
+from kneelab.functions.quantiles import exact_quantiles
 from kneelab.operators.curve import KEYS, X, operating_curve, w_series
 from kneelab.params import DEFAULT_LIMITS, Limits
 
@@ -194,16 +195,19 @@ def latency_box(runs: DataFrame, by: Sequence[str], value: str = "avg_latency_ms
                 approx: bool = False) -> DataFrame:
     """Quartiles, whiskers at the last values inside 1.5 IQR, and outlier counts per group.
 
-    Exact quartiles by default; ``approx=True`` uses ``percentile_approx``,
-    which merges fixed-size sketches instead of holding a group's values.
+    Exact quartiles by default (a sketch brackets them, then only the values
+    inside the bracket are counted); ``approx=True`` returns the sketch's
+    ``percentile_approx`` values directly.
     """
     v = F.col(value)
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile_approx(v, qs, 10000) if approx else F.percentile(v, qs)
-    stats = (runs.filter(v.isNotNull()).groupBy(*by)
-             .agg(F.count(v).alias("n"), q.alias("_q"))
-             .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3")))
+    if approx:
+        qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        stats = (runs.filter(v.isNotNull()).groupBy(*by)
+                 .agg(F.count(v).alias("n"), F.percentile_approx(v, qs, 10000).alias("_q"))
+                 .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                         F.col("_q")[2].alias("q3")))
+    else:
+        stats = exact_quantiles(runs, by, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     stats = stats.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(fence) * F.col("iqr")
     hi = F.col("q3") + F.lit(fence) * F.col("iqr")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kneelab.functions import columns as C
+from kneelab.functions.quantiles import exact_quantiles
 
 
 def flag_outliers(runs: DataFrame, keys: Sequence[str], value: str, z_limit: float = 3.0,
@@ -31,13 +32,13 @@ def flag_outliers(runs: DataFrame, keys: Sequence[str], value: str, z_limit: flo
     """Add ``z``, ``z_outlier``, ``iqr_outlier`` and ``anomaly`` to every row with a ``value``.
 
     z uses the group's mean and sample sd (NULL when the sd is 0 or NULL);
-    the quartiles are linear-interpolated percentiles of the group.
+    the quartiles are exact linear-interpolated percentiles of the group,
+    found without holding the group's values in one task.
     """
     present = runs.where(F.col(value).isNotNull())
-    stats = present.groupBy(*keys).agg(
-        F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"),
-        F.percentile(value, 0.25).alias("_q1"), F.percentile(value, 0.75).alias("_q3"))
-    d = present.join(stats, list(keys), "inner")
+    moments = present.groupBy(*keys).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
+    quartiles = exact_quantiles(present, keys, value, [0.25, 0.75], ["_q1", "_q3"]).drop("n")
+    d = present.join(moments.join(quartiles, list(keys), "inner"), list(keys), "inner")
     sd = F.when(F.col("_sd") != 0, F.col("_sd"))
     iqr = F.col("_q3") - F.col("_q1")
     d = d.withColumns({

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from kneelab.functions import columns as C
+from kneelab.functions.quantiles import exact_quantiles
 
 KEYS = ("service_id",)
 
@@ -223,16 +224,23 @@ def rank_bottlenecks(solved: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame
 
 def profile_features(features: DataFrame, names: Sequence[str], label: str, keys: Sequence[str] = KEYS,
                      approx: bool = False) -> DataFrame:
-    """Count, mean, sample sd, min, quartiles and max per feature, with the class balance."""
+    """Count, mean, sample sd, min, quartiles and max per feature, with the class balance.
+
+    Quartiles are exact (sketch-bracketed) by default, ``approx=True`` takes the sketch's values.
+    """
     balance = features.groupBy(*keys).agg(F.avg(F.col(label).cast("double")).alias("positive_share"))
     long = features.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("v")) for n in names])))
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile_approx("v", qs, 10000) if approx else F.percentile(F.col("v"), qs)
     d = long.groupBy(*keys, "feature").agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
-        F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"))
-    d = d.select(*keys, "feature", "count", "mean", "sd", "min", F.col("_q")[0].alias("q25"),
-                 F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max")
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    names_q = ["q25", "median", "q75"]
+    if approx:
+        qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        q = long.groupBy(*keys, "feature").agg(F.percentile_approx("v", qs, 10000).alias("_q")).select(
+            *keys, "feature", *[F.col("_q")[i].alias(n) for i, n in enumerate(names_q)])
+    else:
+        q = exact_quantiles(long, [*keys, "feature"], "v", [0.25, 0.5, 0.75], names_q).drop("n")
+    d = d.join(q, [*keys, "feature"], "left").select(*keys, "feature", "count", "mean", "sd", "min", *names_q, "max")
     d = d.join(balance, list(keys), "left")
     return d.withColumn("imbalanced", C.flag((F.col("positive_share") < 0.15) | (F.col("positive_share") > 0.85)))
