@@ -9,7 +9,7 @@ m AS (
 f AS (
   SELECT ev.*, m.c, m.mu, m.sd, m.intercept, m.threshold,
          CAST(ev.batch_size AS DOUBLE) AS x1,
-         CASE WHEN ev.cpu_pct = 0 OR isnan(ev.cpu_pct) THEN NULL ELSE ev.cpu_pct END AS x2,
+         CASE WHEN ev.cpu_pct = 0 OR (lower(CAST(ev.cpu_pct AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE ev.cpu_pct END AS x2,
          ev.throughput AS x3, ev.cv_latency AS x4,
          greatest(1.0 - ev.throughput / m.pk, 0.0) AS x5,
          (2.0 * ev.batch_size * 512 * 512) / ((2.0 * 512 * ev.batch_size + 512 * 512) * 4) AS x6

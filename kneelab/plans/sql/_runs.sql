@@ -1,15 +1,16 @@
 -- Shared prefix: prepared runs (ms latencies, NaN as NULL, CPU zero as NULL in cpu, kept in cpu_raw).
+-- NaN is found through its text form: some DuckDB versions fold isnan() to false from Parquet statistics.
 WITH runs AS (
   SELECT run_id, service_id, host, build, wall_clock_time, batch_size, repeat_index,
-         CASE WHEN isnan(avg_latency) THEN NULL ELSE avg_latency * 1000.0 END AS avg_ms,
-         CASE WHEN isnan(p95_latency) THEN NULL ELSE p95_latency * 1000.0 END AS p95_ms,
-         CASE WHEN isnan(p99_latency) THEN NULL ELSE p99_latency * 1000.0 END AS p99_ms,
-         CASE WHEN isnan(latency_std) THEN NULL ELSE latency_std * 1000.0 END AS std_ms,
-         CASE WHEN isnan(cv_latency) THEN NULL ELSE cv_latency END AS cv,
-         CASE WHEN isnan(throughput) THEN NULL ELSE throughput END AS tp,
-         CASE WHEN isnan(cpu_usage) THEN NULL ELSE cpu_usage END AS cpu_raw,
-         CASE WHEN isnan(cpu_usage) OR cpu_usage = 0 THEN NULL ELSE cpu_usage END AS cpu,
-         CASE WHEN isnan(memory_usage) THEN NULL ELSE memory_usage END AS mem,
+         CASE WHEN (lower(CAST(avg_latency AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE avg_latency * 1000.0 END AS avg_ms,
+         CASE WHEN (lower(CAST(p95_latency AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE p95_latency * 1000.0 END AS p95_ms,
+         CASE WHEN (lower(CAST(p99_latency AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE p99_latency * 1000.0 END AS p99_ms,
+         CASE WHEN (lower(CAST(latency_std AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE latency_std * 1000.0 END AS std_ms,
+         CASE WHEN (lower(CAST(cv_latency AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE cv_latency END AS cv,
+         CASE WHEN (lower(CAST(throughput AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE throughput END AS tp,
+         CASE WHEN (lower(CAST(cpu_usage AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE cpu_usage END AS cpu_raw,
+         CASE WHEN (lower(CAST(cpu_usage AS VARCHAR)) IN ('nan', '-nan')) OR cpu_usage = 0 THEN NULL ELSE cpu_usage END AS cpu,
+         CASE WHEN (lower(CAST(memory_usage AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE memory_usage END AS mem,
          lower(trim(scenario)) AS scenario, lower(trim(regime)) AS regime
   FROM load_runs
 )

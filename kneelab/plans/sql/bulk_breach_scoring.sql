@@ -3,9 +3,9 @@ WITH r AS (SELECT DISTINCT * FROM score_requests),
 ok AS (
   SELECT * FROM r
   WHERE batch_size BETWEEN 1 AND 1024
-    AND cpu_usage IS NOT NULL AND NOT isnan(cpu_usage) AND cpu_usage BETWEEN 0 AND 100
-    AND throughput IS NOT NULL AND NOT isnan(throughput) AND throughput >= 0
-    AND cv_latency IS NOT NULL AND NOT isnan(cv_latency) AND cv_latency >= 0
+    AND cpu_usage IS NOT NULL AND NOT (lower(CAST(cpu_usage AS VARCHAR)) IN ('nan', '-nan')) AND cpu_usage BETWEEN 0 AND 100
+    AND throughput IS NOT NULL AND NOT (lower(CAST(throughput AS VARCHAR)) IN ('nan', '-nan')) AND throughput >= 0
+    AND cv_latency IS NOT NULL AND NOT (lower(CAST(cv_latency AS VARCHAR)) IN ('nan', '-nan')) AND cv_latency >= 0
 ),
 f AS (
   SELECT ok.request_id, ok.service_id, m.model_id, m.coefficients, m.intercept, m.scaler_mean, m.scaler_sd,

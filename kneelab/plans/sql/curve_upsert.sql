@@ -1,10 +1,10 @@
 -- The curve table after all runs are merged: the operating curve over distinct run ids.
 WITH runs AS (
   SELECT DISTINCT ON (run_id) service_id, batch_size,
-         CASE WHEN isnan(avg_latency) THEN NULL ELSE avg_latency * 1000.0 END AS avg_ms,
-         CASE WHEN isnan(p95_latency) THEN NULL ELSE p95_latency * 1000.0 END AS p95_ms,
-         CASE WHEN isnan(p99_latency) THEN NULL ELSE p99_latency * 1000.0 END AS p99_ms,
-         CASE WHEN isnan(throughput) THEN NULL ELSE throughput END AS tp
+         CASE WHEN (lower(CAST(avg_latency AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE avg_latency * 1000.0 END AS avg_ms,
+         CASE WHEN (lower(CAST(p95_latency AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE p95_latency * 1000.0 END AS p95_ms,
+         CASE WHEN (lower(CAST(p99_latency AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE p99_latency * 1000.0 END AS p99_ms,
+         CASE WHEN (lower(CAST(throughput AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE throughput END AS tp
   FROM load_runs
 )
 SELECT service_id, batch_size, count(*) AS runs, avg(avg_ms) AS avg_latency_ms, avg(p95_ms) AS p95_latency_ms,

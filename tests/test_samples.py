@@ -7,7 +7,7 @@ from kneelab.plans import sample_jobs
 from compare import duck
 
 CALLS = """
-SELECT DISTINCT * FROM call_samples WHERE latency_s IS NOT NULL AND NOT isnan(latency_s)
+SELECT DISTINCT * FROM call_samples WHERE latency_s IS NOT NULL AND lower(CAST(latency_s AS VARCHAR)) NOT IN ('nan', '-nan')
 """
 
 
@@ -36,4 +36,4 @@ def test_run_table_is_written_once_and_read_back(spark, sf001):
     plan = d._jdf.queryExecution().analyzed().toString()
     assert "call_samples" not in plan
     assert d.count() == duck(sf001, "SELECT count(DISTINCT run_key) AS n FROM call_samples "
-                                    "WHERE latency_s IS NOT NULL AND NOT isnan(latency_s)")["n"][0]
+                                    "WHERE latency_s IS NOT NULL AND lower(CAST(latency_s AS VARCHAR)) NOT IN ('nan', '-nan')")["n"][0]
