@@ -36,15 +36,18 @@ def build_session(master: str | None = None, app: str = "kneelab", conf: dict[st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder for intermediate tables and stream checkpoints.
 
-    Streaming checkpoints and intermediate tables go below it, so that a lost
-    executor or a restarted job finds them. Raises when it is not set: a
-    machine-local folder would not survive the loss of that machine.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) names it.
+    Without one, the session's table storage (``spark.sql.warehouse.dir``,
+    where the cluster keeps its managed tables) is used, below a folder of
+    its own. Raises when neither is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            root = f"{warehouse.rstrip('/')}/_kneelab_work"
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
