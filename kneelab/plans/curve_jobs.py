@@ -17,7 +17,7 @@ from kneelab.operators.aggregates import class_members
 from kneelab.params import DEFAULT_ALARMS
 from kneelab.plans import inputs
 from kneelab.session import work_dir
-from kneelab.sources.reports import nest_report, write_csv, write_report
+from kneelab.sources.reports import nest_report, read_report, write_csv, write_report
 
 
 def operating_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,18 @@ def bottleneck_verdicts(spark: SparkSession, data_dir: str, target: str | None =
     return v.select(*VERDICT_COLUMNS)
 
 
+def verdict_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts of the written per-service JSON reports, read back into the verdict table.
+
+    The reports nest each service's verdicts under its alarm thresholds and
+    generation time; reading the record arrays back must give the verdicts.
+    """
+    root = work_dir(spark, "verdict_report_records")
+    verdicts = bottleneck_verdicts(spark, data_dir, target=root)
+    records = read_report(spark, f"{root}/reports", field="verdicts")
+    return records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in verdicts.schema.fields])
+
+
 def bottleneck_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six alarms of each point as a long alarm-by-batch-size table."""
     return K.unpivot_alarms(inputs.verdict_signals(spark, data_dir)).select(
