@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kneelab.functions import columns as C
 from kneelab.operators import aggregates as A
 from kneelab.operators import runs as R
 from kneelab.plans import inputs
@@ -173,3 +174,25 @@ def service_sla_compliance(spark: SparkSession, data_dir: str, default_ms: float
               .when(F.col("breach_rate") > F.col("error_budget"), "EXCEEDED").otherwise("OK"))
     return d.select("service_id", "sla_limit_ms", "runs", "breaches", "breach_rate", "default_breaches",
                     "default_breach_rate", "error_budget", "budget_used_pct", status.alias("status"))
+
+
+def service_sla_curve(spark: SparkSession, data_dir: str, default_ms: float = 20.0) -> DataFrame:
+    """The operating curve with breach shares under each service's own latency limit and under the default.
+
+    ``own_breach_pct`` counts runs whose p95 exceeds the service's
+    ``sla_limit_ms`` (``default_ms`` when unset); ``breach_pct`` keeps the
+    default limit, so the two can be compared point by point.
+    """
+    limits = inputs.services(spark, data_dir).select(
+        "service_id", F.coalesce("sla_limit_ms", F.lit(default_ms)).alias("sla_limit_ms"))
+    runs = inputs.runs(spark, data_dir).join(limits, "service_id", "left").withColumn(
+        "sla_limit_ms", F.coalesce("sla_limit_ms", F.lit(default_ms)))
+    p95 = F.col("p95_latency_ms")
+    return runs.groupBy("service_id", "batch_size").agg(
+        F.first("sla_limit_ms").alias("sla_limit_ms"),
+        F.count(F.lit(1)).alias("runs"),
+        F.avg("avg_latency_ms").alias("avg_latency_ms"),
+        F.avg("p95_latency_ms").alias("p95_latency_ms"),
+        C.pct_true(p95 > F.col("sla_limit_ms")).alias("own_breach_pct"),
+        C.pct_true(p95 > F.lit(default_ms)).alias("breach_pct"),
+    )
