@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # streaming state (dedup ids, open windows, sessions) on local disk via RocksDB, not on the JVM heap
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # commit only the changed state rows each micro-batch instead of a full snapshot
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
