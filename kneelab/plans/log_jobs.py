@@ -85,9 +85,10 @@ def summarise_sessions(spark: SparkSession, log_stream: DataFrame, root: str) ->
     """
     log = sinks.dedup_by_id(log_stream, "record_id", "logged_at")
     events = flat_events(log).where(F.col("breach_probability").isNotNull())
-    sinks.upsert_changelog(events.groupBy("session_id").agg(*_session_counts(events)),
-                           f"{root}/changes", f"{root}/checkpoint")
-    return Q.quality(sinks.latest(spark, f"{root}/changes", ["session_id"])).select(*SESSION_COLUMNS)
+    counts = events.groupBy("session_id").agg(*_session_counts(events))
+    sinks.upsert_changelog(counts, f"{root}/changes", f"{root}/checkpoint")
+    return Q.quality(sinks.latest(spark, f"{root}/changes", ["session_id"], schema_like=counts)).select(
+        *SESSION_COLUMNS)
 
 
 def session_quality(spark: SparkSession, data_dir: str) -> DataFrame:

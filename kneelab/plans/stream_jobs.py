@@ -166,8 +166,9 @@ def live_metrics_windows(spark: SparkSession, data_dir: str, lateness: str | Non
 
 def live_metrics(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """Run the windowed live metrics over a deduplicated event stream, checkpointed below ``root``."""
-    sinks.upsert_changelog(L.metric_windows(events), f"{root}/changes", f"{root}/checkpoint")
-    d = sinks.latest(spark, f"{root}/changes", ["service_id", "window_start"])
+    windows = L.metric_windows(events)
+    sinks.upsert_changelog(windows, f"{root}/changes", f"{root}/checkpoint")
+    d = sinks.latest(spark, f"{root}/changes", ["service_id", "window_start"], schema_like=windows)
     # one row per window: the running totals sort windows, never events
     w = Window.partitionBy("service_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumns({"total_requests": F.sum("requests").over(w), "total_breaches": F.sum("breaches").over(w)})
@@ -184,7 +185,7 @@ def latency_histograms(spark: SparkSession, events: DataFrame, root: str) -> Dat
     """Run the hourly cumulative histogram over a deduplicated event stream, checkpointed below ``root``."""
     flat = L.latency_histogram(events).withColumn("hour", F.col("w.start")).drop("w")
     sinks.upsert_changelog(flat, f"{root}/changes", f"{root}/checkpoint")
-    d = sinks.latest(spark, f"{root}/changes", ["service_id", "hour"])
+    d = sinks.latest(spark, f"{root}/changes", ["service_id", "hour"], schema_like=flat)
     return L.histogram_rows(d.withColumn("w", F.struct(F.col("hour").alias("start"))).drop("hour")).select(
         "service_id", "hour", "le", "cumulative_count", "sum_ms", "count")
 
