@@ -124,3 +124,16 @@ def test_session_log_is_nested_json_with_markers_apart(spark, sf001, tmp_path):
         assert sorted(g["run_index"]) == list(range(len(g)))
     ends = pdf[pdf["log_type"] == "SESSION_END"].set_index("session_id")["total_events"]
     assert (ev.groupby("session_id").size() == ends.loc[ev["session_id"].unique()]).all()
+
+
+def test_aggregates_over_an_empty_stream_are_empty_tables(spark, tmp_path):
+    from kneelab.streaming import sinks
+    src = tmp_path / "nothing_yet"
+    src.mkdir()
+    events = sinks.dedup_by_id(spark.readStream.schema(TELEMETRY_STREAM).parquet(str(src)), "event_id",
+                               "arrival_time")
+    windows = stream_jobs.live_metrics(spark, events, str(tmp_path / "a"))
+    assert windows.count() == 0 and "total_requests" in windows.columns
+    assert stream_jobs.latency_histograms(spark, events, str(tmp_path / "b")).count() == 0
+    log = spark.readStream.schema(INFERENCE_LOG).parquet(str(src))
+    assert log_jobs.summarise_sessions(spark, log, str(tmp_path / "c")).count() == 0
