@@ -8,6 +8,7 @@ partitions. The jobs rely on it instead of hand-tuning each join.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# work folders made by this process, for remove_work_dirs
+_WORK_DIRS: list[str] = []
+
+
 def build_session(master: str | None = None, app: str = "kneelab", conf: dict[str, str] | None = None,
                   ) -> SparkSession:
     b = SparkSession.builder.appName(app)
@@ -41,23 +46,44 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and stream checkpoints.
 
     ``spark.checkpoint.dir`` (or the context's checkpoint folder) names it.
-    Without one, the session's table storage (``spark.sql.warehouse.dir``,
-    where the cluster keeps its managed tables) is used, below a folder of
-    its own. Raises when neither is set.
+    On a cluster it must be set: any other folder might be a different disk
+    on each machine. A single-machine session (``local[...]``) without one
+    gets a temporary folder, which all its threads share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if warehouse:
-            root = f"{warehouse.rstrip('/')}/_kneelab_work"
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not single_machine(spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="kneelab-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def single_machine(master: str) -> bool:
+    """Whether driver and tasks run in one process (``local`` or ``local[...]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/kneelab/{job}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/kneelab/{job}/{uuid.uuid4().hex}"
+    _WORK_DIRS.append(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Delete the work folders this process has made so far; returns how many it deleted.
+
+    Results returned by jobs read from these folders, so call this once they
+    have been consumed. Folders of other processes are never touched.
+    """
+    removed = 0
+    jvm = spark.sparkContext._jvm
+    while _WORK_DIRS:
+        path = jvm.org.apache.hadoop.fs.Path(_WORK_DIRS.pop())
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        removed += bool(fs.delete(path, True))
+    return removed
 
 
 def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
