@@ -25,7 +25,8 @@ SESSION_META = T.StructType([
 
 
 def outcome(alert: Column, actual: Column) -> Column:
-    """TP, FP, FN or TN; NULL when the alert is unknown."""
+    """TP, FP, FN or TN; NULL when the alert is unknown. Without ground truth there was no breach."""
+    actual = F.coalesce(actual, F.lit(False))
     return (F.when(alert.isNull(), F.lit(None).cast("string"))
             .when(alert & actual, "TP").when(alert & ~actual, "FP")
             .when(~alert & actual, "FN").otherwise("TN"))

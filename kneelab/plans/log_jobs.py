@@ -83,7 +83,7 @@ def summarise_sessions(spark: SparkSession, log_stream: DataFrame, root: str) ->
     aggregate row per session; a restart on the same ``root`` resumes from
     the checkpoint, so no record is counted twice.
     """
-    log = sinks.dedup_by_id(log_stream, "record_id", "logged_at")
+    log = sinks.dedup_by_id(log_stream, "record_id")
     events = flat_events(log).where(F.col("breach_probability").isNotNull())
     counts = events.groupBy("session_id").agg(*_session_counts(events))
     sinks.upsert_changelog(counts, f"{root}/changes", f"{root}/checkpoint")

@@ -12,7 +12,7 @@ lab AS (
 ),
 out AS (
   SELECT *,
-         CASE WHEN alert IS NULL THEN NULL WHEN alert AND actual THEN 'TP' WHEN alert AND NOT actual THEN 'FP'
+         CASE WHEN alert IS NULL THEN NULL WHEN alert AND actual THEN 'TP' WHEN alert THEN 'FP'
               WHEN NOT alert AND actual THEN 'FN' ELSE 'TN' END AS outcome,
          CASE WHEN actual THEN 'CRITICAL' WHEN alert THEN 'ALERT' WHEN breach_probability >= 0.4 THEN 'WARNING'
               ELSE 'INFO' END AS level

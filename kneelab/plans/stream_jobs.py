@@ -1,15 +1,13 @@
 """Streaming jobs over the live telemetry (``telemetry_stream``) and the run table.
 
-Each job reads its table with ``readStream`` (one micro-batch per file),
+Each job reads its table with ``readStream`` (all present files at once),
 runs a checkpointed query to completion with ``availableNow`` and returns the
 table the query landed. Restarting a job on the same checkpoint resumes
 where it stopped: the file source replays an uncommitted micro-batch, and the
 sinks either commit a batch atomically (file sink) or overwrite the batch's
 own folder (changelog sinks), so no event is lost or counted twice.
 
-Redelivered telemetry events are identical rows, so they share
-``arrival_time``; deduplicating on (event_id, arrival_time) under a watermark
-on arrival time keeps the dedup state bounded. Late events (by event time)
+Redelivered telemetry events are dropped by id, without a watermark. Late events (by event time)
 are never dropped: the aggregates carry no event-time watermark by default,
 and their state is keyed by window, so it grows with the covered time span,
 not with the number of events. ``lateness`` bounds it for streams that run
@@ -44,7 +42,7 @@ def _models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """The telemetry stream without redelivered copies; ``lateness`` adds an event-time watermark."""
-    d = sinks.dedup_by_id(stream_table(spark, data_dir, "telemetry_stream"), "event_id", "arrival_time")
+    d = sinks.dedup_by_id(stream_table(spark, data_dir, "telemetry_stream"), "event_id")
     return d.withWatermark("event_time", lateness) if lateness else d
 
 
@@ -57,7 +55,7 @@ def stream_dedup_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_events(spark: SparkSession, raw_stream: DataFrame, root: str) -> DataFrame:
     """Append the distinct events of a raw telemetry stream to ``{root}/table`` exactly once."""
-    events = sinks.dedup_by_id(raw_stream, "event_id", "arrival_time")
+    events = sinks.dedup_by_id(raw_stream, "event_id")
     sinks.append_files(events, f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table").select(*TELEMETRY_COLUMNS)
 

@@ -77,14 +77,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_path(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
+def stream_path(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Read a Parquet table as a stream of its files (new files become new micro-batches).
 
     A table is normally a folder of files. A table stored as one file is
     streamed from its folder with a file-name filter, since the file stream
     source watches folders.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     files = spark.read.schema(schema).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")):
         parent, _, leaf = path.rstrip("/").rpartition("/")
@@ -92,6 +94,6 @@ def stream_path(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one telemetry table as a stream of its files, with its declared schema."""
     return stream_path(spark, table_path(data_dir, name), SCHEMAS[name], max_files)

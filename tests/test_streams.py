@@ -90,7 +90,7 @@ def test_live_windows_restart_equal_one_run(spark, sf001, tmp_path):
 
     def events():
         from kneelab.streaming import sinks
-        return sinks.dedup_by_id(stream_path(spark, str(src), TELEMETRY_STREAM), "event_id", "arrival_time")
+        return sinks.dedup_by_id(stream_path(spark, str(src), TELEMETRY_STREAM), "event_id")
 
     stream_jobs.live_metrics(spark, events(), str(tmp_path / "a"))
     stream_jobs.latency_histograms(spark, events(), str(tmp_path / "b"))
@@ -130,8 +130,7 @@ def test_aggregates_over_an_empty_stream_are_empty_tables(spark, tmp_path):
     from kneelab.streaming import sinks
     src = tmp_path / "nothing_yet"
     src.mkdir()
-    events = sinks.dedup_by_id(spark.readStream.schema(TELEMETRY_STREAM).parquet(str(src)), "event_id",
-                               "arrival_time")
+    events = sinks.dedup_by_id(spark.readStream.schema(TELEMETRY_STREAM).parquet(str(src)), "event_id")
     windows = stream_jobs.live_metrics(spark, events, str(tmp_path / "a"))
     assert windows.count() == 0 and "total_requests" in windows.columns
     assert stream_jobs.latency_histograms(spark, events, str(tmp_path / "b")).count() == 0
