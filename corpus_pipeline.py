@@ -3,19 +3,22 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kneelab.llm import chunked_bpe, language, mixing, secrets, simhash
 from kneelab.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = language.classify(docs, language.train(docs.where(~language.held_out())))
-    return docs.join(found.where("not rejected").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return language.accepted(docs, language.train(docs.where(~language.held_out())))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    first = simhash.near_duplicates(spark, docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Rows are told apart by id and text together, as ids can be missing or repeated."""
+    row = F.xxhash64("doc_id", "text")
+    first = simhash.near_duplicates(spark, docs.select(row.alias("doc_id"), "text")).where("doc_id = component_id")
+    return docs.withColumn("_row", row).join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").dropDuplicates(
+        ["_row"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

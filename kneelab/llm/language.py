@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,26 +63,35 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     return names, np.concatenate(centres or [x]), idf
 
 
-def classify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], reject_below: float = 0.02) -> DataFrame:
-    """Predicted language of every row of ``docs`` (doc_id, text)."""
+def judge(text: str | None, model: tuple[list[str], np.ndarray, np.ndarray], reject_below: float) -> tuple[str, float, bool]:
+    """Language of one text, its cosine to the nearest centroid and whether it is rejected."""
     names, centres, idf = model
+    if not names or not text or not any(map(str.isalpha, text)):
+        return "und", 0.0, True
+    cosine = centres @ unit(trigrams(text) * idf)
+    best = int(cosine.argmax())
+    return names[best], float(np.clip(cosine[best], 0, 1)), bool(cosine[best] < reject_below)
+
 
+def classify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], reject_below: float = 0.02) -> DataFrame:
+    """Predicted language of every row of ``docs`` (doc_id, text)."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for text in b["text"]:
-                if not names or not text or not any(map(str.isalpha, text)):
-                    out.append(("und", 0.0, True))
-                    continue
-                cosine = centres @ unit(trigrams(text) * idf)
-                best = int(cosine.argmax())
-                out.append((names[best], float(np.clip(cosine[best], 0, 1)), bool(cosine[best] < reject_below)))
-            d = pd.DataFrame(out, columns=["lang_pred", "score", "rejected"])
+            d = pd.DataFrame([judge(t, model, reject_below) for t in b["text"]], columns=["lang_pred", "score", "rejected"])
             yield pd.concat([b[["doc_id", "held_out"]].astype({"doc_id": "Int64"}), d], axis=1)
 
     return docs.select("doc_id", "text", held_out().alias("held_out")).mapInPandas(rows, SCHEMA)
 
 
+def accepted(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], reject_below: float = 0.02) -> DataFrame:
+    """The rows of ``docs`` whose language is not rejected, with all their columns."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array([not judge(t.as_py(), model, reject_below)[2] for t in b["text"]], pa.bool_()))
+
+    return docs.mapInArrow(rows, docs.schema)
+
+
 def held_out():
     """Whether a document is kept from training: a quarter of all, by the checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
