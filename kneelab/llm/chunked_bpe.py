@@ -15,7 +15,8 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-CACHED_CHUNKS = 50_000
+CACHED_BYTES = 32_000_000
 
 
 def cuts(raw: bytes, bits: int = 10) -> list[int]:
@@ -59,34 +60,40 @@ class Bpe:
         ranks = {bytes(byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
         self.bytes = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
         self.core = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.chunks: dict[str, tuple[str, list[int], str] | None] = {}
+        self.chunks: dict[str, tuple[str, array, str] | None] = {}
+        self.held = 0
 
     def plain(self, text: str) -> list[int]:
         return self.core.encode(text, allowed_special="all") if "<|" in text else self.core.encode_ordinary(text)
 
-    def chunk(self, text: str) -> tuple[str, list[int], str] | None:
+    def chunk(self, text: str) -> tuple[str, array, str] | None:
         """Text before the first word start, ids up to the last word start, text after; None without a word start."""
         if text not in self.chunks:
-            if len(self.chunks) >= CACHED_CHUNKS:
+            if self.held >= CACHED_BYTES:
                 self.chunks.clear()
+                self.held = 0
             at = [m.start() for m in WORD_START.finditer(text)]
-            self.chunks[text] = (text[:at[0]], self.plain(text[at[0]:at[-1]]), text[at[-1]:]) if at else None
+            found = (text[:at[0]], array("I", self.plain(text[at[0]:at[-1]])), text[at[-1]:]) if at else None
+            self.held += 500 + 3 * len(text)  # text, ids and the objects around them
+            self.chunks[text] = found
         return self.chunks[text]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> array:
+        """Ids of the text, four bytes each."""
         raw = text.encode()
-        at, ids, open_text = cuts(raw), [], ""
+        at, ids, open_text = cuts(raw), array("I"), ""
         for a, b in zip(at, at[1:], strict=False):
             piece = raw[a:b].decode()
             if (known := self.chunk(piece)) is None:
                 open_text += piece
                 continue
-            ids += self.plain(open_text + known[0])
+            ids.extend(self.plain(open_text + known[0]))
             ids += known[1]
             open_text = known[2]
-        return ids + self.plain(open_text)
+        ids.extend(self.plain(open_text))
+        return ids
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")
 
 

@@ -35,7 +35,7 @@ def test_joined_chunks_equal_the_whole_text():
     texts = ["", "a" * 5000, *("".join(rng.choices(parts, k=k)) for k in [5, 50, 900, 4000] * 10)]
     for t in texts:
         ids = whole.encode(t, add_special_tokens=False).ids
-        assert bpe.encode(t) == ids and bpe.decode(ids) == whole.decode(ids, skip_special_tokens=False)
+        assert list(bpe.encode(t)) == ids and bpe.decode(ids) == whole.decode(ids, skip_special_tokens=False)
 
 
 def test_digests_of_odd_rows(spark):
