@@ -21,13 +21,36 @@ from tokenizers import Tokenizer
 
 from kneelab.session import work_dir
 
-END_ID = 1
+END_ID, CACHED_BYTES = 1, 64_000_000
 OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.create.index": "true", "compression": "zstd"}
 
 
+class WordEncoder:
+    """Encodes each distinct word once; this tokenizer never joins text across a space, so the ids add up."""
+
+    def __init__(self, spec: str):
+        self.core = Tokenizer.from_str(spec)
+        self.words: dict[str, bytes] = {}
+        self.held = 0
+
+    def encode(self, text: str) -> np.ndarray:
+        words = text.split(" ")
+        if self.held > CACHED_BYTES:
+            self.words.clear()
+            self.held = 0
+        new = list(set(words) - self.words.keys())
+        for at in range(0, len(new), 1000):
+            part = new[at:at + 1000]
+            for word, found in zip(part, self.core.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.words[word] = np.asarray(found.ids, "<i4").tobytes()
+                self.held += 200 + 5 * len(word)  # word, ids and the objects around them
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4")
+
+
 @lru_cache(maxsize=2)
-def loaded(spec: str) -> Tokenizer:
-    return Tokenizer.from_str(spec)
+def loaded(spec: str) -> WordEncoder:
+    """One encoder per worker process, kept between tasks."""
+    return WordEncoder(spec)
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
@@ -37,8 +60,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = loaded(spec.value).encode_batch_fast([t or "" for t in b["text"]], add_special_tokens=False)
-            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "ids": [[*x.ids, END_ID] for x in found]})
+            ids = [np.append(loaded(spec.value).encode(t or ""), np.int32(END_ID)) for t in b["text"]]
+            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "ids": ids})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInPandas(rows, "doc_id long, ids array<int>").write.options(**OPTIONS).orc(path)

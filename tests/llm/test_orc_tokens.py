@@ -1,4 +1,5 @@
 import os
+import random
 
 from tokenizers import Tokenizer
 
@@ -15,3 +16,14 @@ def test_files_hold_every_document_in_order(spark):
         n = len(whole.encode(d.text or "", add_special_tokens=False).ids) + 1
         assert (r.doc_id, r.start, r.n_tokens) == (d.doc_id, start, n)
         start += n
+
+
+def test_words_encoded_apart_equal_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    whole, words, rng = Tokenizer.from_str(spec), orc_tokens.WordEncoder(spec), random.Random(8)
+    parts = [" ", " ", "  ", "\n", "\x1c", "\u0085", "\u00a0", "e", "\u0301", "\u0338", "İ", "ΑΣ", "it's", "'S", "<|endoftext|>",
+             "<|end", "12", "!?", "日本", "Word"]
+    for k in [0, 1, 2, 5, 50] * 200:
+        text = "".join(rng.choices(parts, k=k))
+        assert words.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
