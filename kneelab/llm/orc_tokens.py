@@ -38,7 +38,7 @@ class WordEncoder:
         if self.held > CACHED_BYTES:
             self.words.clear()
             self.held = 0
-        new = list(set(words) - self.words.keys())
+        new = [w for w in set(words) if w not in self.words]
         for at in range(0, len(new), 1000):
             part = new[at:at + 1000]
             for word, found in zip(part, self.core.encode_batch_fast(part, add_special_tokens=False), strict=True):
