@@ -1,8 +1,9 @@
 """Language identification by nearest centroid over TF-IDF letter trigrams.
 
-Labelled texts are turned into normalised vectors on the executors; at most
-about ``TRAIN_ROWS`` of them, split evenly over the languages by a hash of the
-id, are clustered into a few centroids per language. A text gets the language
+Every labelled text counts in the document frequencies. At most about
+``TRAIN_ROWS`` of them, split evenly over the languages by a hash of the id,
+are turned into normalised vectors and clustered into a few centroids per
+language. A text gets the language
 of the centroid with the largest cosine. A text nearer to none than
 ``reject_below`` is marked ``rejected``. Null texts and texts without a letter
 are ``und`` with score 0. Repeated rows each get a result.
@@ -34,12 +35,29 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
 
 
+def document_frequencies(rows: DataFrame) -> np.ndarray:
+    """How many texts of ``rows`` hold each hashed trigram; added up per task, then over all tasks."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(DIMS, np.int64)
+        for b in batches:
+            for text in b["text"]:
+                total += trigrams(text.as_py()) > 0
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(DIMS, dtype=np.int32)), pa.array(total)], ["dim", "n"])
+
+    out = np.zeros(DIMS, np.int64)
+    for dim, n in rows.select("text").mapInArrow(count, "dim int, n long").groupBy("dim").agg(F.sum("n")).collect():
+        out[dim] = n
+    return out
+
+
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language of each centroid, the centroids and the IDF weights, from rows with a non-null ``lang``."""
     rows = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
     sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TRAIN_ROWS).collect())
     if not sizes:
         return [], np.zeros((0, DIMS), np.float32), np.ones(DIMS, np.float32)
+    total, holding = rows.count(), document_frequencies(rows)
+    idf = np.log((1 + total) / (1 + holding)).astype(np.float32) + 1
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, TRAIN_ROWS / len(sizes) / n)])
     rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * (1 << 30))
 
@@ -49,7 +67,6 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
 
     found = sorted(rows.mapInPandas(vectors, "doc_id long, lang string, v binary").collect())
     x = np.array([np.frombuffer(r.v, np.float32) for r in found]).reshape(-1, DIMS)
-    idf = np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))).astype(np.float32) + 1
     x, lang = unit(x * idf), np.array([r.lang for r in found])
     names, centres = [], []
     for name in sorted(set(lang)):
