@@ -140,3 +140,8 @@ def argmax_first(value: ColumnOrName, x: ColumnOrName) -> Column:
     """Aggregate: the x of the largest value, ties to the smallest x; NULL values ignored."""
     v = col(value)
     return F.min_by(col(x), F.when(v.isNotNull(), F.struct((-v).alias("v"), col(x).alias("x"))))
+
+
+def utc_day(ts: ColumnOrName) -> Column:
+    """UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86_400).cast("int"))

@@ -92,16 +92,16 @@ def _initial_centres(points: DataFrame, keys: Sequence[str], dims: Sequence[str]
     return chosen
 
 
-def _assign(points: DataFrame, keys: Sequence[str], dims: Sequence[str], table: DataFrame) -> DataFrame:
+def _assign(points: DataFrame, keys: Sequence[str], dims: Sequence[str], table: DataFrame, k: int) -> DataFrame:
     """Nearest centre index of each point; a tie goes to the lowest index.
 
     ``table`` has one row per group with ``_cs``, the group's centres as
     (cluster, centre) structs in cluster order.
     """
     d = points.join(table, list(keys), "inner")
-    scored = F.transform("_cs", lambda s: F.struct(_sq_dist(dims, s["centre"]).alias("d"),
-                                                   s["cluster"].alias("cluster")))
-    return d.withColumn("cluster", F.array_min(scored)["cluster"]).drop("_cs")
+    centres = [F.col("_cs")[i] for i in range(k)]
+    scored = [F.struct(_sq_dist(dims, s["centre"]).alias("d"), s["cluster"].alias("cluster")) for s in centres]
+    return d.withColumn("cluster", F.array_min(F.array(*scored))["cluster"]).drop("_cs")
 
 
 def _centre_table(spark: SparkSession, rows: list, keys: Sequence[str], key_types: Sequence[T.DataType]
@@ -173,7 +173,7 @@ def kmeans_by_group(spark: SparkSession, points: DataFrame, keys: Sequence[str],
     current = _ordered(numbered, n)
 
     for _ in range(max_iter):
-        assigned = _assign(pts, keys, dims, _centre_table(spark, current, keys, key_types))
+        assigned = _assign(pts, keys, dims, _centre_table(spark, current, keys, key_types), k)
         means = assigned.groupBy(*keys, "cluster").agg(*[F.avg(c).alias(c) for c in dims])
         moved = {(*[r[c] for c in keys], r["cluster"]): [r[c] for c in dims] for r in means.collect()}
         nxt = [(*r[:n], r[n], moved.get((*r[:n], r[n]), r[n + 1])) for r in current]
@@ -181,4 +181,6 @@ def kmeans_by_group(spark: SparkSession, points: DataFrame, keys: Sequence[str],
         if _same(nxt, current, n):
             break
         current = nxt
-    return _assign(pts, keys, dims, _centre_table(spark, current, keys, key_types))
+    else:
+        raise RuntimeError(f"cluster centres still move after {max_iter} passes")
+    return _assign(pts, keys, dims, _centre_table(spark, current, keys, key_types), k)

@@ -58,7 +58,7 @@ def score_events(events: DataFrame, models: DataFrame, keys: Sequence[str] = ("s
     d = monitor_features(events.join(F.broadcast(m), list(keys), "left"), limits)
     names = ["batch_size_f", *FEATURES_B[1:]]
     d = M.design(d, names, mean="_mean", scale="_scale")
-    d = M.score(d, "_coef", "_b0", out="breach_probability")
+    d = M.score(d, len(names), "_coef", "_b0", out="breach_probability")
     alert = F.col("breach_probability") >= F.col("model_threshold")
     actual = F.col("latency_ms") > F.lit(limits.sla_ms)
     d = d.withColumns({"alert": alert, "actual": actual})
@@ -69,7 +69,7 @@ def score_events(events: DataFrame, models: DataFrame, keys: Sequence[str] = ("s
 
 def session_id(service: Column, ts: Column) -> Column:
     """Monitoring session of an event: its service and UTC day, as text like ``svc-7-2026-03-02``."""
-    return F.concat(F.lit("svc-"), service.cast("string"), F.lit("-"), F.date_format(ts, "yyyy-MM-dd"))
+    return F.concat(F.lit("svc-"), service.cast("string"), F.lit("-"), C.utc_day(ts).cast("string"))
 
 
 def log_record(scored: DataFrame, time_col: str = "event_time") -> DataFrame:
@@ -77,7 +77,7 @@ def log_record(scored: DataFrame, time_col: str = "event_time") -> DataFrame:
     return scored.select(
         session_id(F.col("service_id"), F.col(time_col)).alias("session_id"),
         "event_id", "service_id", F.col(time_col).alias("logged_at"),
-        F.to_date(time_col).alias("day"), "batch_size",
+        C.utc_day(time_col).alias("day"), "batch_size",
         F.struct(F.col("cpu_usage_clean").alias("cpu"), "throughput", "cv_latency", "rho", "AI").alias("features"),
         F.struct("breach_probability", F.col("model_threshold").alias("threshold_used")).alias("model_output"),
         F.struct("latency_ms", F.lit(DEFAULT_LIMITS.sla_ms).alias("sla_threshold_ms")).alias("ground_truth"),

@@ -59,43 +59,32 @@ def rank_drivers(matrix: DataFrame, target: str, keys: Sequence[str] = KEYS) ->
     return d.withColumn("rank", F.row_number().over(w))
 
 
-def _t_two_sided(t: float, df: float) -> float:
-    """Two-sided Student-t tail probability P(|T| > |t|) with ``df`` degrees of freedom."""
-    if math.isinf(t):
-        return 0.0
-    x = df / (df + t * t)
-    return _betainc(df / 2.0, 0.5, x)
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(64)
+
 
+def _t_two_sided(t: float, df: float) -> float:
+    """Two-sided Student-t tail probability P(|T| > |t|) with ``df`` degrees of freedom.
 
-def _betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b) by its continued fraction (modified Lentz)."""
-    if x <= 0.0:
+    With T = sqrt(df) / tan(angle), the tail is the integral of sin(angle)^(df - 1)
+    from 0 to the angle of ``t``. Gauss-Legendre nodes cover its upper part;
+    the rest is below e^-42 of the peak.
+    """
+    if math.isinf(t):
         return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x > (a + 1.0) / (a + b + 2.0):
-        return 1.0 - _betainc(b, a, 1.0 - x)
-    tiny, eps = 1e-300, 1e-15
-    f, c, d = 1.0, 1.0, 0.0
-    for i in range(0, 400):
-        m = i // 2
-        if i == 0:
-            num = 1.0
-        elif i % 2 == 0:
-            num = (m * (b - m) * x) / ((a + 2.0 * m - 1.0) * (a + 2.0 * m))
-        else:
-            num = -((a + m) * (a + b + m) * x) / ((a + 2.0 * m) * (a + 2.0 * m + 1.0))
-        d = 1.0 + num * d
-        d = tiny if abs(d) < tiny else d
-        d = 1.0 / d
-        c = 1.0 + num / c
-        c = tiny if abs(c) < tiny else c
-        cd = c * d
-        f *= cd
-        if abs(1.0 - cd) < eps:
-            break
-    return math.exp(ln_front) * (f - 1.0) / a
+    t = abs(t)
+    top = math.atan2(math.sqrt(df), t)
+    width = top
+    if df > 1:
+        width = min(width, math.sqrt(84 / (df - 1)))
+        if t > 0:
+            width = min(width, 42 * math.sqrt(df) / ((df - 1) * t))
+    angles = top - width * (1 - _NODES) / 2
+    if df < 1e6:
+        scale = math.lgamma((df + 1) / 2) - math.lgamma(df / 2)
+    else:  # the two terms would cancel
+        scale = math.log(df / 2) / 2 - 1 / (4 * df)
+    area = width * float(_WEIGHTS @ np.exp(scale + (df - 1) * np.log(np.sin(angles))))
+    return min(1.0, area / math.sqrt(math.pi))
 
 
 @pandas_udf(T.DoubleType())

@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Batch-size grid of the standard load test.
-BATCH_GRID = (8, 16, 32, 48, 64, 96, 128, 192, 256, 320, 384, 448, 512)
-
 # Upper bounds (ms) of the cumulative latency histogram; +Infinity closes it.
 HISTOGRAM_BOUNDS_MS = (5.0, 8.0, 10.0, 12.0, 15.0, 18.0, 20.0, 25.0, 30.0, 50.0, float("inf"))
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kneelab.functions import columns as C
 from kneelab.functions import series
 from kneelab.operators import live as L
 from kneelab.operators import monitoring as Q
@@ -150,7 +151,7 @@ def service_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alert quality of the monitor per service: confusion counts, precision, recall, fpr, health."""
     events = read_table(spark, data_dir, "telemetry_stream").dropDuplicates(["event_id"])
     scored = L.score_events(events, _models(spark, data_dir)).where(F.col("outcome").isNotNull())
-    counts = scored.groupBy("service_id", F.to_date("event_time").alias("day")).agg(*Q.outcome_counts())
+    counts = scored.groupBy("service_id", C.utc_day("event_time").alias("day")).agg(*Q.outcome_counts())
     return Q.quality(counts).select("service_id", "day", "tp", "fp", "fn", "tn", "precision", "recall", "fpr",
                                     "health")
 

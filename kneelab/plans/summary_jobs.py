@@ -141,11 +141,6 @@ def text_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("service_id", "n_points", "n_breaching", "lines")
 
 
-def breaching_run_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's list of runs whose p95 breaches the limit."""
-    return enriched_runs(spark, data_dir).filter(F.col("breach"))
-
-
 def service_sla_compliance(spark: SparkSession, data_dir: str, default_ms: float = 20.0) -> DataFrame:
     """Per service: breach rate of runs (p95) under the service's own latency limit and under the default.
 

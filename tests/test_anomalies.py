@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+import pytest
 from kneelab.operators import anomalies as A
 from kneelab.plans import anomaly_jobs, run_jobs
 
@@ -52,3 +53,9 @@ def test_cluster_regimes_names_rise_with_latency(spark, sf001, odd):
         m = reg.merge(runs, on="run_id").groupby(["service_id", "regime"])["avg_latency_ms"].mean().unstack()
         full = m.dropna()
         assert (full["Safe"] < full["Warning"]).all() and (full["Warning"] < full["Danger"]).all()
+
+
+def test_unfinished_clustering_is_an_error(spark):
+    d = spark.createDataFrame([(1, str(i), float(i * i)) for i in range(40)], "g int, run_id string, v double")
+    with pytest.raises(RuntimeError):
+        A.kmeans_by_group(spark, d, ["g"], ["v"], max_iter=1)
