@@ -70,25 +70,24 @@ def _sq_dist(point: Sequence[str], centre: Column) -> Column:
     return total
 
 
-def _farthest(points: DataFrame, keys: Sequence[str], dims: Sequence[str], chosen: DataFrame, tiebreak: str
-              ) -> DataFrame:
-    """Per group, the point farthest from its nearest chosen centre (ties broken by a hash of ``tiebreak``)."""
-    centres = chosen.groupBy(*keys).agg(F.collect_list("_c").alias("_cs"))
-    d = points.join(centres, list(keys), "inner")
-    nearest = F.array_min(F.transform("_cs", lambda c: _sq_dist(dims, c)))
-    d = d.withColumn("_d", nearest)
-    best = F.max_by(F.array(*[F.col(c) for c in dims]), F.struct(F.col("_d"), -F.xxhash64(tiebreak)))
-    return d.groupBy(*keys).agg(best.alias("_c"))
-
-
-def _initial_centres(points: DataFrame, keys: Sequence[str], dims: Sequence[str], k: int, order: str,
-                     tiebreak: str) -> DataFrame:
-    """Farthest-first traversal: start at the lowest ``order`` point, then add the farthest point k-1 times."""
-    first = points.groupBy(*keys).agg(
-        F.min_by(F.array(*[F.col(c) for c in dims]), F.struct(F.col(order), F.col(tiebreak))).alias("_c"))
-    chosen = first
-    for _ in range(k - 1):
-        chosen = chosen.unionByName(_farthest(points, keys, dims, chosen, tiebreak))
+def _initial_centres(spark: SparkSession, points: DataFrame, keys: Sequence[str], dims: Sequence[str], k: int, order: str,
+                     tiebreak: str) -> dict[tuple, list]:
+    """Farthest-first start per group: the lowest ``order`` point, then k - 1 times the point farthest from all chosen.
+
+    Ties are broken by a hash of ``tiebreak``. The centres chosen so far (at
+    most k per group) come to the driver before the next pass over the points.
+    """
+    place = F.array(*[F.col(c).cast("double") for c in dims])
+    first = points.groupBy(*keys).agg(F.min_by(place, F.struct(F.col(order), F.col(tiebreak))).alias("_c"))
+    chosen = {tuple(r[c] for c in keys): [r["_c"]] for r in first.collect()}
+    schema = T.StructType([*[points.schema[c] for c in keys],
+                           T.StructField("_cs", T.ArrayType(T.ArrayType(T.DoubleType())))])
+    for n in range(1, k):
+        d = points.join(spark.createDataFrame([(*g, cs) for g, cs in chosen.items()], schema), list(keys), "inner")
+        nearest = F.array_min(F.array(*[_sq_dist(dims, F.col("_cs")[i]) for i in range(n)]))
+        best = F.max_by(place, F.struct(nearest, -F.xxhash64(tiebreak)))
+        for r in d.groupBy(*keys).agg(best.alias("_c")).collect():
+            chosen[tuple(r[c] for c in keys)].append(r["_c"])
     return chosen
 
 
@@ -161,16 +160,8 @@ def kmeans_by_group(spark: SparkSession, points: DataFrame, keys: Sequence[str],
     eligible = spark.createDataFrame(groups, T.StructType([T.StructField(c, t) for c, t in zip(keys, key_types)]))
     pts = points.join(eligible, list(keys), "inner")
 
-    init = _initial_centres(pts, keys, dims, k, order, tiebreak)
-    rows = [(*[r[c] for c in keys], 0, list(r["_c"])) for r in init.collect()]
-    # give each group's centres their indices in order of appearance, then sort them by the first coordinate
-    seen: dict = {}
-    numbered = []
-    for r in rows:
-        g = tuple(r[:n])
-        seen[g] = seen.get(g, -1) + 1
-        numbered.append((*g, seen[g], r[n + 1]))
-    current = _ordered(numbered, n)
+    start = _initial_centres(spark, pts, keys, dims, k, order, tiebreak)
+    current = _ordered([(*g, i, list(c)) for g, cs in start.items() for i, c in enumerate(cs)], n)
 
     for _ in range(max_iter):
         assigned = _assign(pts, keys, dims, _centre_table(spark, current, keys, key_types), k)

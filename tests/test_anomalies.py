@@ -2,8 +2,8 @@
 
 import numpy as np
 import pandas as pd
-
 import pytest
+
 from kneelab.operators import anomalies as A
 from kneelab.plans import anomaly_jobs, run_jobs
 
