@@ -81,7 +81,7 @@ def tile_links(fps: np.ndarray) -> list[tuple[int, int]]:
         if not len(left):
             break
         if len(left) <= 64:  # one word: the same count, without planes
-            hit = np.bitwise_count(left ^ q) <= RADIUS
+            hit = np.bitwise_count((left ^ q).view(np.uint64)) <= RADIUS  # signed numbers count their absolute value
         else:
             padded = np.append(left, np.full(-len(left) % 64, ~q, np.int64)).view(np.uint64)
             bits = (padded >> np.arange(64, dtype=np.uint64)[:, None]).astype(np.uint8) & 1

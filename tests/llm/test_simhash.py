@@ -5,6 +5,9 @@ import numpy as np
 from kneelab.llm import simhash
 
 
+BITS = [*(1 << b for b in range(63)), -(1 << 63)]
+
+
 def groups(fps):
     """Brute-force components by index."""
     root = list(range(len(fps)))
@@ -19,7 +22,7 @@ def groups(fps):
 def test_tile_links_connect_what_brute_force_connects():
     rng = random.Random(3)
     fps = [rng.getrandbits(64) - (1 << 63) for _ in range(90)]
-    fps += [f ^ sum(1 << b for b in rng.sample(range(63), k)) for f in fps[:40] for k in (2, 5)]
+    fps += [f ^ sum(rng.sample(BITS, k)) for f in fps[:40] for k in (2, 5)]
     links = simhash.tile_links(np.array(fps))
     root = dict(zip(fps, groups(fps), strict=True))
     joined = {f: f for f in fps}
@@ -30,6 +33,13 @@ def test_tile_links_connect_what_brute_force_connects():
     assert len(set(joined.values())) == len(set(root.values()))
 
 
+def test_small_tiles_link_across_every_pair_of_bits():
+    f = 0x1234567890ABCDEF
+    for a in BITS:
+        for b in BITS:
+            assert a == b or len(simhash.tile_links(np.array([f, f ^ a ^ b]))) == 1
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
     texts = [" ".join(f"w{rng.randrange(999)}" for _ in range(200)) for _ in range(12)]
