@@ -6,14 +6,15 @@ dictionary coverage), the path it comes from and the word before it. It learns
 from labelled findings; ``labelled_findings`` derives labels from the corpus:
 issuer prefixes and credential assignments are secrets, tokens of letters only
 are not. Null and empty texts have no candidates. Without labels of both kinds
-every candidate is kept. Repeated rows share their findings.
+no forest can be fitted, and only certain secrets count. Repeated rows share
+their findings.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKEN = "[A-Za-z0-9+/_-]{16,}"
@@ -37,10 +38,14 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.right("gap", F.lit(24)).rlike("(?i)(key|token|secret|password)[\"' ]*[=:][\"' ]*$")], FEATURES, strict=True)])
 
 
+def certain_secret() -> Column:
+    """Whether a candidate has an issuer's prefix or is assigned to a credential."""
+    return F.col("token").rlike("^AKIA[A-Z0-9]{16}$") | (F.col("credential_word") == 1)
+
+
 def labelled_findings(found: DataFrame) -> DataFrame:
     """Candidates whose kind is certain, with ``label`` 1 (secret) or 0."""
-    secret = F.col("token").rlike("^AKIA[A-Z0-9]{16}$") | (F.col("credential_word") == 1)
-    return found.withColumn("label", F.when(secret, 1.0).when(~F.col("token").rlike("[0-9]"), 0.0)).where(
+    return found.withColumn("label", F.when(certain_secret(), 1.0).when(~F.col("token").rlike("[0-9]"), 0.0)).where(
         "label is not null")
 
 
@@ -48,7 +53,7 @@ def scan(found: DataFrame, labelled: DataFrame) -> DataFrame:
     """``found`` with ``is_secret``, judged by a forest fitted on about ``TRAIN_ROWS`` rows of each label."""
     sizes = dict(labelled.groupBy("label").count().collect())
     if len(sizes) < 2:
-        return found.withColumn("is_secret", F.lit(True))
+        return found.withColumn("is_secret", certain_secret())
     share = F.when(F.col("label") == 1, TRAIN_ROWS / sizes[1.0]).otherwise(TRAIN_ROWS / sizes[0.0])
     rows = labelled.where(F.pmod(F.xxhash64("token", "doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")

@@ -14,3 +14,10 @@ def test_secrets_are_found_in_place_and_masked(spark):
     masked = {r.doc_id: r.text for r in secrets.redact(d).collect()}
     assert masked[3] == "é say [secret] and anextraordinarilylongword" and masked[None] is None
     assert secrets.redact(d.limit(0)).count() == 0
+
+
+def test_clean_texts_stay_as_they_are_without_labels_of_both_kinds(spark):
+    clean = [(1, "anextraordinarilylongword", "src"), (2, "call 9807915762804490", "src")]
+    for rows in (clean, clean[1:], [*clean[1:], (3, KEYS[0], "src")]):
+        d = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        assert {r.doc_id: r.text for r in secrets.redact(d).collect()} == {i: t.replace(KEYS[0], "[secret]") for i, t, _ in rows}
