@@ -3,9 +3,11 @@
 Every labelled text counts in the document frequencies. At most about
 ``TRAIN_ROWS`` of them, split evenly over the languages by a hash of the id,
 are turned into normalised vectors and clustered into a few centroids per
-language. A text gets the language
-of the centroid with the largest cosine. A text nearer to none than
-``reject_below`` is marked ``rejected``. Null texts and texts without a letter
+language. A text gets the language of the centroid with the largest cosine.
+Labelled texts kept out of the clustering, and their beginnings, show which
+cosine each centroid usually has with texts of its language and of that size. A
+text with less than ``USUAL`` of it, or less than ``reject_below``, is marked
+``rejected``. Null texts and texts without a letter
 are ``und`` with score 0. Repeated rows each get a result.
 """
 
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DIMS, TRAIN_ROWS, CENTROIDS = 4096, 2000, 3
+USUAL, BEGINNINGS = 1 / 3, (16, 64, 256, 1024)
+Model = tuple[list[str], np.ndarray, np.ndarray, np.ndarray]
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 SCHEMA = "doc_id long, held_out boolean, lang_pred string, score double, rejected boolean"
 
@@ -50,24 +54,49 @@ def document_frequencies(rows: DataFrame) -> np.ndarray:
     return out
 
 
-def train(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Language of each centroid, the centroids and the IDF weights, from rows with a non-null ``lang``."""
+def size_class(x: np.ndarray) -> np.ndarray:
+    """Number of different trigrams in each vector, as a rounded-down power of two."""
+    return np.log2(1 + np.count_nonzero(x, axis=-1)).astype(int)
+
+
+def least_cosines(x: np.ndarray, lang: np.ndarray, names: list[str], centres: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Least cosine of an accepted text, by centroid and size class; zero for centroids that no text of ``x`` is near."""
+    out, sizes = np.zeros((len(names), DIMS.bit_length())), size_class(x)
+    cosine = np.where(np.array(names) == lang[:, None], unit(x * idf) @ centres.T, -1)
+    near, best = cosine.argmax(axis=1), cosine.max(axis=1)
+    for c in set(near):
+        seen = sorted(set(sizes[near == c]))
+        usual = [best[(near == c) & (sizes == k)].mean() for k in seen]
+        out[c] = USUAL * np.interp(np.arange(out.shape[1]), seen, usual)
+    return out
+
+
+def train(docs: DataFrame) -> Model:
+    """Language of each centroid, the centroids, the IDF weights and the least cosines, from rows with a non-null ``lang``."""
     rows = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
     sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(TRAIN_ROWS).collect())
     if not sizes:
-        return [], np.zeros((0, DIMS), np.float32), np.ones(DIMS, np.float32)
+        return [], np.zeros((0, DIMS), np.float32), np.ones(DIMS, np.float32), np.zeros((0, 0))
     total, holding = rows.count(), document_frequencies(rows)
     idf = np.log((1 + total) / (1 + holding)).astype(np.float32) + 1
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, TRAIN_ROWS / len(sizes) / n)])
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, TRAIN_ROWS / len(sizes) / n * 4 / 3)])
     rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * (1 << 30))
+    rows = rows.withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "lang": b["lang"], "v": [trigrams(t).tobytes() for t in b["text"]]})
-
-    found = sorted(rows.mapInPandas(vectors, "doc_id long, lang string, v binary").collect())
+            parts = [(i, lang, n, aside, trigrams(t[:n or None]).tobytes())
+                     for i, lang, t, aside in zip(b["doc_id"], b["lang"], b["text"], b["aside"], strict=True)
+                     for n in (0, *BEGINNINGS) if n == 0 or aside and n < len(t)]
+            yield pd.DataFrame(parts, columns=["doc_id", "lang", "part", "aside", "v"])
+
+    found = sorted(rows.mapInPandas(vectors, "doc_id long, lang string, part int, aside boolean, v binary").collect())
+    found = [r for r in found if any(r.v)]  # texts without letters teach nothing
+    clustered = {r.lang for r in found if not r.aside}
     x = np.array([np.frombuffer(r.v, np.float32) for r in found]).reshape(-1, DIMS)
-    x, lang = unit(x * idf), np.array([r.lang for r in found])
+    lang, aside = np.array([r.lang for r in found]), np.array([r.aside and r.lang in clustered for r in found], bool)
+    whole = ~aside & np.array([r.part == 0 for r in found], bool)
+    kept, kept_lang, x, lang = x[aside], lang[aside], unit(x[whole] * idf), lang[whole]
     names, centres = [], []
     for name in sorted(set(lang)):
         own = x[lang == name]
@@ -77,20 +106,24 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
             c = unit(np.array([own[near == k].mean(axis=0) if (near == k).any() else c[k] for k in range(len(c))]))
         names += [name] * len(c)
         centres.append(c)
-    return names, np.concatenate(centres or [x]), idf
+    centres = np.concatenate(centres or [x])
+    return names, centres, idf, least_cosines(kept, kept_lang, names, centres, idf) if len(kept) else np.zeros(
+        (len(names), DIMS.bit_length()))
 
 
-def judge(text: str | None, model: tuple[list[str], np.ndarray, np.ndarray], reject_below: float) -> tuple[str, float, bool]:
+def judge(text: str | None, model: Model, reject_below: float) -> tuple[str, float, bool]:
     """Language of one text, its cosine to the nearest centroid and whether it is rejected."""
-    names, centres, idf = model
+    names, centres, idf, least = model
     if not names or not text or not any(map(str.isalpha, text)):
         return "und", 0.0, True
-    cosine = centres @ unit(trigrams(text) * idf)
+    x = trigrams(text)
+    cosine = centres @ unit(x * idf)
     best = int(cosine.argmax())
-    return names[best], float(np.clip(cosine[best], 0, 1)), bool(cosine[best] < reject_below)
+    return names[best], float(np.clip(cosine[best], 0, 1)), bool(
+        cosine[best] < max(reject_below, least[best, size_class(x)]))
 
 
-def classify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], reject_below: float = 0.02) -> DataFrame:
+def classify(docs: DataFrame, model: Model, reject_below: float = 0.02) -> DataFrame:
     """Predicted language of every row of ``docs`` (doc_id, text)."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -100,7 +133,7 @@ def classify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], r
     return docs.select("doc_id", "text", held_out().alias("held_out")).mapInPandas(rows, SCHEMA)
 
 
-def accepted(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], reject_below: float = 0.02) -> DataFrame:
+def accepted(docs: DataFrame, model: Model, reject_below: float = 0.02) -> DataFrame:
     """The rows of ``docs`` whose language is not rejected, with all their columns."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

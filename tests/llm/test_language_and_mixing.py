@@ -12,6 +12,17 @@ def test_held_out_accuracy(spark):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.97 * len(rows) and not any(r.rejected for r in rows)
 
 
+def test_unlearned_languages_are_rejected_and_short_clean_texts_are_not(spark):
+    docs = spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.01/documents.parquet").where("length(text) > 300")
+    model = language.train(docs.where("lang <> 'de' and not doc_id % 4 = 1"))
+    new = docs.where("doc_id % 4 = 1 or lang = 'de'")
+    for n, least in ((2000, 0.97), (100, 0.9)):
+        rows = [(r.lang == "de", language.judge(r.text[:n], model, 0.02)[2]) for r in new.select("lang", "text").collect()]
+        for foreign in (True, False):
+            right = [rejected == foreign for is_foreign, rejected in rows if is_foreign == foreign]
+            assert sum(right) >= least * len(right) > 0, (n, foreign, sum(right), len(right))
+
+
 def test_language_of_odd_rows(spark):
     d = spark.createDataFrame([(1, "the cat", "en", "a"), (2, None, None, None), (None, "12 !", "en", "a")], ROWS)
     got = {r.doc_id: r.lang_pred for r in language.classify(d, language.train(d)).collect()}
