@@ -1,11 +1,12 @@
 """Secret scan: long tokens judged by a random forest.
 
-Candidates are tokens of 16 or more key characters. The forest sees length,
+Candidates are tokens of 16 or more key characters, and values of any length
+that are assigned to a credential. The forest sees length,
 character transitions, how much of the token reads as plain letters (its
 dictionary coverage), the path it comes from and the word before it. It learns
 from labelled findings; ``labelled_findings`` derives labels from the corpus:
-issuer prefixes and credential assignments are secrets, tokens of letters only
-are not. Null and empty texts have no candidates. Without labels of both kinds
+issuer prefixes and credential assignments are secrets, placeholders and tokens
+without digits are not. Null and empty texts have no candidates. Without labels of both kinds
 no forest can be fitted, and only certain secrets count. Repeated rows share
 their findings.
 """
@@ -18,34 +19,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKEN = "[A-Za-z0-9+/_-]{16,}"
+#: A credential's name and the sign that assigns its value, up to the value or its quotation mark.
+ASSIGNED = r"(?i:key|token|secret|password|passwd|pwd)[\"' \t]{0,4}[=:]{1,2}>?[ \t]{0,4}"
+#: The first look back is cheap and fails almost everywhere.
+VALUE = (rf"(?<=[=:>][\"' \t]{{0,5}})(?:(?<={ASSIGNED}\")[^\"\n]{{1,200}}(?=\")|(?<={ASSIGNED}')[^'\n]{{1,200}}(?=')"
+         rf"|(?<={ASSIGNED}[\"']?)[^\s\"'<>,;]*[^\s\"'<>,;.!?:)])")
+CANDIDATE = f"{VALUE}|{TOKEN}"
+PLACEHOLDER = r"(?i)your[_-]|example|placeholder|change.?me|[_-]here$|x{4,}|[*]{3,}|^[$][{(]|^[{]"
 FEATURES = ["size", "changes", "letters", "test_path", "credential_word"]
 TRAIN_ROWS = 20_000
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate token of ``docs`` (doc_id, text, source), with its start and features."""
-    d = docs.where(F.col("text").rlike(TOKEN)).select("doc_id", "text", F.coalesce("source", F.lit("")).alias("path"))
-    d = d.distinct().withColumns({"hits": F.regexp_extract_all("text", F.lit(f"({TOKEN})")),
-                                  "gaps": F.split("text", TOKEN)})
+    d = docs.where(F.col("text").rlike(f"{TOKEN}|{ASSIGNED}")).select("doc_id", "text", F.coalesce("source", F.lit("")).alias("path"))
+    d = d.distinct().withColumns({"hits": F.regexp_extract_all("text", F.lit(f"({CANDIDATE})")),
+                                  "gaps": F.split("text", CANDIDATE)})
     d = d.select("doc_id", "path", F.posexplode("hits").alias("i", "token"), "hits", "gaps")
     chars = lambda a, n: F.aggregate(F.slice(a, F.lit(1), n), F.lit(0), lambda s, x: s + F.length(x))
-    d = d.select("doc_id", "path", "token", F.element_at("gaps", F.col("i") + 1).alias("gap"),
+    before = F.concat(F.when(F.col("i") > 0, F.get("hits", F.col("i") - 1)).otherwise(""), F.get("gaps", "i"))
+    d = d.select("doc_id", "path", "token", F.right(before, F.lit(40)).alias("before"),
                  (chars("gaps", F.col("i") + 1) + chars("hits", F.col("i"))).alias("start"))
     size = F.length("token")
     return d.select("doc_id", "token", "start", (F.col("start") + size).alias("end"), *[c.cast("double").alias(n) for c, n in zip([
         size, F.regexp_count("token", F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")) / size,
         F.length(F.regexp_replace("token", "[^a-z]", "")) / size, F.col("path").rlike("(?i)test|example|fixture"),
-        F.right("gap", F.lit(24)).rlike("(?i)(key|token|secret|password)[\"' ]*[=:][\"' ]*$")], FEATURES, strict=True)])
+        F.col("before").rlike(f"{ASSIGNED}[\"']?$")], FEATURES, strict=True)])
 
 
 def certain_secret() -> Column:
-    """Whether a candidate has an issuer's prefix or is assigned to a credential."""
-    return F.col("token").rlike("^AKIA[A-Z0-9]{16}$") | (F.col("credential_word") == 1)
+    """Whether a candidate has an issuer's prefix or is assigned to a credential, and is no placeholder or plain word."""
+    value = F.col("token").rlike(rf"{TOKEN}|[^\p{{L}}\s_.()\[\]-]") & ~F.col("token").rlike(PLACEHOLDER)
+    return F.col("token").rlike("^AKIA[A-Z0-9]{16}$") | (F.col("credential_word") == 1) & value
 
 
 def labelled_findings(found: DataFrame) -> DataFrame:
     """Candidates whose kind is certain, with ``label`` 1 (secret) or 0."""
-    return found.withColumn("label", F.when(certain_secret(), 1.0).when(~F.col("token").rlike("[0-9]"), 0.0)).where(
+    return found.withColumn("label", F.when(certain_secret(), 1.0).when(
+        ~F.col("token").rlike("[0-9]") | F.col("token").rlike(PLACEHOLDER), 0.0)).where(
         "label is not null")
 
 
@@ -69,10 +80,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets in ``text`` masked; other rows are unchanged."""
+    """``docs`` with the secrets in ``text`` masked; other rows are unchanged.
+
+    Long tokens are masked wherever they stand, other values only where they are assigned.
+    """
+    def mask(text: Column, token: Column) -> Column:
+        quoted = F.concat(F.lit(rf"(?<={ASSIGNED}[\"']?)\Q"), F.replace(token, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?!\w)"))
+        return F.when(token.rlike(f"^{TOKEN}$"), F.replace(text, token, F.lit("[secret]"))).otherwise(
+            F.regexp_replace(text, quoted, F.lit("[secret]")))
+
     found = candidates(docs)
     hits = scan(found, labelled_findings(found)).where("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("token").alias("_tokens"))
     text = F.when(F.col("_tokens").isNull(), F.col("text")).otherwise(
-        F.aggregate("_tokens", F.col("text"), lambda t, x: F.replace(t, x, F.lit("[secret]"))))
+        F.aggregate("_tokens", F.col("text"), mask))
     return docs.join(hits, docs["doc_id"].eqNullSafe(hits["_id"]), "left").withColumn("text", text).select(*docs.columns)

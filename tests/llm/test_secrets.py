@@ -21,3 +21,15 @@ def test_clean_texts_stay_as_they_are_without_labels_of_both_kinds(spark):
     for rows in (clean, clean[1:], [*clean[1:], (3, KEYS[0], "src")]):
         d = spark.createDataFrame(rows, "doc_id long, text string, source string")
         assert {r.doc_id: r.text for r in secrets.redact(d).collect()} == {i: t.replace(KEYS[0], "[secret]") for i, t, _ in rows}
+
+
+def test_assigned_values_of_any_length_are_masked(spark):
+    # made-up credentials for the test
+    lines = {'password = "hunter2secret"': 'password = "[secret]"', "password: 'pa$$ w!rd'": "password: '[secret]'",
+             f'aws_secret_access_key = "{"a1B2" * 10}"': 'aws_secret_access_key = "[secret]"', "pwd=x7 x7": "pwd=[secret] x7",
+             'github_access_token: "q9$z"': 'github_access_token: "[secret]"', "The key: the old one.": "The key: the old one.",
+             'token = "your_access_token_here"': 'token = "your_access_token_here"'}
+    rows = [(i, t, "src") for i, t in enumerate([*lines, *(f"anextraordinarilylongword{'x' * (i % 3)}" for i in range(20))])]
+    d = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in secrets.redact(d).collect()}
+    assert [got[i] for i in range(len(lines))] == list(lines.values())
