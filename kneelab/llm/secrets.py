@@ -18,6 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kneelab.session import materialize
+
 TOKEN = "[A-Za-z0-9+/_-]{16,}"
 #: A credential's name and the sign that assigns its value, up to the value or its quotation mark.
 ASSIGNED = r"(?i:key|token|secret|password|passwd|pwd)[\"' \t]{0,4}[=:]{1,2}>?[ \t]{0,4}"
@@ -75,7 +77,7 @@ def scan(found: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of every document and whether it is a secret."""
-    found = candidates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    found = materialize(spark, candidates(spark.read.parquet(f"{data_dir}/documents.parquet")), "secret_candidates")
     return scan(found, labelled_findings(found)).drop("token")
 
 
@@ -89,7 +91,7 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.when(token.rlike(f"^{TOKEN}$"), F.replace(text, token, F.lit("[secret]"))).otherwise(
             F.regexp_replace(text, quoted, F.lit("[secret]")))
 
-    found = candidates(docs)
+    found = materialize(docs.sparkSession, candidates(docs), "secret_candidates")
     hits = scan(found, labelled_findings(found)).where("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("token").alias("_tokens"))
     text = F.when(F.col("_tokens").isNull(), F.col("text")).otherwise(
