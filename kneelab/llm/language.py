@@ -59,15 +59,28 @@ def size_class(x: np.ndarray) -> np.ndarray:
     return np.log2(1 + np.count_nonzero(x, axis=-1)).astype(int)
 
 
-def least_cosines(x: np.ndarray, lang: np.ndarray, names: list[str], centres: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Least cosine of an accepted text, by centroid and size class; zero for centroids that no text of ``x`` is near."""
-    out, sizes = np.zeros((len(names), DIMS.bit_length())), size_class(x)
-    cosine = np.where(np.array(names) == lang[:, None], unit(x * idf) @ centres.T, -1)
-    near, best = cosine.argmax(axis=1), cosine.max(axis=1)
-    for c in set(near):
-        seen = sorted(set(sizes[near == c]))
-        usual = [best[(near == c) & (sizes == k)].mean() for k in seen]
-        out[c] = USUAL * np.interp(np.arange(out.shape[1]), seen, usual)
+def least_cosines(rows: DataFrame, names: list[str], centres: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Least cosine of an accepted text, by centroid and size class; zero for centroids that no text of ``rows`` is near.
+
+    Texts are compared where they are; one mean per centroid and size class comes back.
+    """
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            out = []
+            for text, lang in zip(b["text"], b["lang"], strict=True):
+                own = np.flatnonzero(np.array(names) == lang)
+                for n in (None, *(n for n in BEGINNINGS if n < len(text))):
+                    if len(own) and (x := trigrams(text[:n])).any():
+                        cosine = centres[own] @ unit(x * idf)
+                        out.append((int(own[cosine.argmax()]), int(size_class(x)), float(cosine.max())))
+            yield pd.DataFrame(out, columns=["centroid", "size", "cosine"])
+
+    out, usual = np.zeros((len(names), DIMS.bit_length())), {}
+    found = rows.select("text", "lang").mapInPandas(nearest, "centroid int, size int, cosine double")
+    for centroid, size, mean in sorted(found.groupBy("centroid", "size").agg(F.avg("cosine")).collect()):
+        usual.setdefault(centroid, []).append((size, mean))
+    for centroid, seen in usual.items():
+        out[centroid] = USUAL * np.interp(np.arange(out.shape[1]), *zip(*seen, strict=True))
     return out
 
 
@@ -81,22 +94,23 @@ def train(docs: DataFrame) -> Model:
     idf = np.log((1 + total) / (1 + holding)).astype(np.float32) + 1
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, TRAIN_ROWS / len(sizes) / n * 4 / 3)])
     rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * (1 << 30))
-    rows = rows.withColumn("aside", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0)
+    aside = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    clustered = rows.where(~aside & F.col("text").rlike(r"[A-Za-z\x{80}-\x{10FFFF}]")).select("lang").distinct()
+    aside = aside & F.col("lang").isin([r.lang for r in clustered.collect()])
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Trigrams that a text holds and their damped counts; texts without letters teach nothing."""
         for b in batches:
-            parts = [(i, lang, n, aside, trigrams(t[:n or None]).tobytes())
-                     for i, lang, t, aside in zip(b["doc_id"], b["lang"], b["text"], b["aside"], strict=True)
-                     for n in (0, *BEGINNINGS) if n == 0 or aside and n < len(t)]
-            yield pd.DataFrame(parts, columns=["doc_id", "lang", "part", "aside", "v"])
-
-    found = sorted(rows.mapInPandas(vectors, "doc_id long, lang string, part int, aside boolean, v binary").collect())
-    found = [r for r in found if any(r.v)]  # texts without letters teach nothing
-    clustered = {r.lang for r in found if not r.aside}
-    x = np.array([np.frombuffer(r.v, np.float32) for r in found]).reshape(-1, DIMS)
-    lang, aside = np.array([r.lang for r in found]), np.array([r.aside and r.lang in clustered for r in found], bool)
-    whole = ~aside & np.array([r.part == 0 for r in found], bool)
-    kept, kept_lang, x, lang = x[aside], lang[aside], unit(x[whole] * idf), lang[whole]
+            found = [(i, lang, trigrams(t)) for i, lang, t in zip(b["doc_id"], b["lang"], b["text"], strict=True)]
+            yield pd.DataFrame([(i, lang, (at := np.flatnonzero(x).astype("<u2")).tobytes(), x[at].tobytes()) for i, lang, x in found
+                                if x.any()], columns=["doc_id", "lang", "dims", "counts"])
+
+    found = sorted(rows.where(~aside).mapInPandas(vectors, "doc_id long, lang string, dims binary, counts binary").collect())
+    x, lang = np.zeros((len(found), DIMS), np.float32), np.array([r.lang for r in found])
+    for row, r in zip(x, found, strict=True):
+        row[np.frombuffer(r.dims, "<u2")] = np.frombuffer(r.counts, np.float32)
+    x *= idf
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
     names, centres = [], []
     for name in sorted(set(lang)):
         own = x[lang == name]
@@ -107,8 +121,7 @@ def train(docs: DataFrame) -> Model:
         names += [name] * len(c)
         centres.append(c)
     centres = np.concatenate(centres or [x])
-    return names, centres, idf, least_cosines(kept, kept_lang, names, centres, idf) if len(kept) else np.zeros(
-        (len(names), DIMS.bit_length()))
+    return names, centres, idf, least_cosines(rows.where(aside), names, centres, idf)
 
 
 def judge(text: str | None, model: Model, reject_below: float) -> tuple[str, float, bool]:

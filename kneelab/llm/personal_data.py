@@ -31,7 +31,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-SPACE, NEARBY = " \t\n\v\f\r", 64
+BROADCAST_WORDS = 100_000
 SEEN = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
         "base array<struct<start:long,kind:int,end:long>>, "
         "near array<struct<start:long,kind:int,end:long,seed:boolean,value:string,before:string,after:string>>")
@@ -69,10 +69,16 @@ def identifiers(text: str) -> Iterator[tuple[int, int, int, bool]]:
             yield m.start(), 3, m.end(), True
 
 
-def neighbours(text: str, start: int, end: int) -> tuple[str, str]:
-    """The words, or parts of words, that touch a span on either side."""
-    before, after = text[max(0, start - NEARBY):start].split(), text[end:end + NEARBY].split()
-    return before[-1].lower() if before else "", after[0].lower() if after else ""
+def neighbours(text: str, spans: list[tuple[int, int]]) -> Iterator[tuple[str, str]]:
+    """The words before and after each span, as far as they lie between it and the spans next to it."""
+    before = 0
+    for i, (start, end) in enumerate(spans):
+        j = next((j for j in range(i + 1, len(spans)) if spans[j][0] >= end), len(spans))
+        goes_on = any(e > end for _, e in spans[i + 1:j])
+        left = text[min(before, start):start].rsplit(None, 1)[-1:]
+        right = "" if goes_on else text[end:spans[j][0] if j < len(spans) else len(text)].split(None, 1)[:1]
+        yield "".join(left).lower(), "".join(right).lower()
+        before = max(before, end)
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def find(docs: DataFrame) -> DataFrame:
                 text = text or ""
                 found = sorted(identifiers(text))
                 base = [x[:3] for x in found if x[3]]
-                near, covered = [], 0
+                kept, covered = [], 0
                 following = [*(s for s, _, _ in base), len(text)]
                 i = 0
                 for start, kind, end, certain in found:
@@ -92,8 +98,8 @@ def find(docs: DataFrame) -> DataFrame:
                         i, covered = i + 1, max(covered, end)
                     elif start < covered or end > following[i]:
                         continue
-                    value = hashlib.md5(text[start:end].lower().encode()).hexdigest()
-                    near.append((start, kind, end, certain, value, *neighbours(text, start, end)))
+                    kept.append((start, kind, end, certain, hashlib.md5(text[start:end].lower().encode()).hexdigest()))
+                near = [(*x, *words) for x, words in zip(kept, neighbours(text, [(x[0], x[2]) for x in kept]), strict=True)]
                 named = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in base)
                 out.append((doc_id, *(sum(x[1] == k for x in base) for k in range(4)),
                             hashlib.sha256(named.encode()).hexdigest(), base, near))
@@ -103,11 +109,25 @@ def find(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(rows, SEEN).withColumn("row", F.monotonically_increasing_id())
 
 
-def discover(spark: SparkSession, docs: DataFrame, seen: DataFrame, accept: float = 0.6, support: int = 3,
-             rounds: int = 4) -> DataFrame:
+def word_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """How often each of the ``wanted`` words (word) stands in all texts.
+
+    Up to ``BROADCAST_WORDS`` of them go to all tasks, which then shuffle no
+    other words; more are picked out of the counts of all words.
+    """
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word"))
+    few = wanted.count() <= BROADCAST_WORDS
+    counted = words.join(F.broadcast(wanted), "word", "left_semi") if few else words
+    counted = counted.groupBy("word").agg(F.count("*").alias("total"))
+    return counted if few else counted.join(wanted, "word", "left_semi")
+
+
+def discover(spark: SparkSession, docs: DataFrame, seen: DataFrame, accept: float = 0.6, support: int = 3) -> DataFrame:
     """(kind, value) of the candidates that the patterns confirm.
 
-    A pattern counts once ``support`` different known identifiers stand next to it.
+    A pattern counts once ``support`` different known identifiers stand next to
+    it. More known identifiers only make patterns better, so the known ones grow until a
+    round finds none.
     """
     near = seen.select(F.explode("near").alias("x")).select("x.*")
     sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("word")),
@@ -117,27 +137,27 @@ def discover(spark: SparkSession, docs: DataFrame, seen: DataFrame, accept: floa
     links = materialize(spark, links, "pii_links")
     if links.where("not seed").isEmpty():
         return links.select("kind", "value").limit(0)
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word")).groupBy("word").agg(
-        F.count("*").alias("total"))
-    words = materialize(spark, words.join(links.select("word").distinct(), "word", "left_semi"), "pii_words")
+    # words that stand next to too few identifiers and candidates can never become patterns
+    pattern = ["kind", "side", "word"]
+    links = materialize(spark, links.join(links.groupBy(*pattern).count().where(F.col("count") >= support), pattern, "left_semi"), "pii_links")
+    words = materialize(spark, word_counts(docs, links.select("word").distinct()), "pii_words")
     known = links.where("not seed").select("kind", "value").limit(0)
     size = 0
-    for _ in range(rounds):
+    while True:
         scored = links.join(known.withColumn("found", F.lit(True)), ["kind", "value"], "left").withColumn(
             "good", F.col("seed") | F.col("found").isNotNull())
-        patterns = scored.groupBy("kind", "side", "word").agg(
+        patterns = scored.groupBy(*pattern).agg(
             F.sum("n").alias("all"), F.sum(F.when(F.col("good"), F.col("n"))).alias("hits"),
             F.count_if("good").alias("values")).where(F.col("values") >= support)
-        patterns = patterns.join(words, "word", "left").select("kind", "side", "word", (
+        patterns = patterns.join(words, "word", "left").select(*pattern, (
             F.col("hits") / F.greatest("all", F.coalesce("total", F.lit(0)))).alias("worth"))
         doubt = F.sum(F.log(F.greatest(1 - F.col("worth"), F.lit(1e-9))))
-        known = materialize(spark, links.where("not seed").join(patterns, ["kind", "side", "word"]).groupBy(
+        known = materialize(spark, links.where("not seed").join(patterns, pattern).groupBy(
             "kind", "value").agg((1 - F.exp(doubt)).alias("score")).where(F.col("score") >= accept).select(
             "kind", "value"), "pii_known")
         before, size = size, known.count()
-        if size == before:
-            break
-    return known
+        if size <= before:
+            return known
 
 
 def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -36,3 +36,31 @@ def test_patterns_discover_unseen_identifiers(spark):
     assert got.count((0, 1, "phone:7:22")) == 2 and len(got) == 15
     assert {(90, 0, "phone:12:24"), (91, 0, ""), (92, 0, ""), (None, 0, "")} <= set(got)
     assert pii.personal_data(spark, d.limit(0)).count() == 0
+
+
+def test_neighbouring_words_are_whole_and_never_identifiers():
+    long = "w" * 300
+    text = f"{long} a@b.c d@e.f   {long}x +1 499 555 1234"  # made-up identifiers for the test
+    spans = [(m.start(), m.end()) for m in re.finditer(r"\w@\w\.\w|\+[0-9 ]+", text)]
+    assert list(pii.neighbours(text, spans)) == [(long, ""), ("", f"{long}x"), (f"{long}x", "")]
+    assert list(pii.neighbours("see 12 34 56 now", [(4, 9), (7, 12)])) == [("see", ""), ("", "now")]
+
+
+def test_discovery_goes_on_until_nothing_new_is_found(spark):
+    # made-up numbers: those of each link stand next to a word that mostly goes with those of the link before
+    words = "call dial ring phone mobile fax desk office home".split()
+    rows = [f"{words[0]} +1 499 555 {i:04d}" for i in range(20)]
+    for link in range(8):
+        numbers = [f"499-{link}55-{i:04d}" for i in range(4)]
+        rows += [f"{words[link]} {n}" for n in numbers] + [f"{words[link + 1]} {n}" for n in numbers * 5]
+    d = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = pii.personal_data(spark, d).where("spans <> '' and n_phone = 0").count()
+    assert got == 8 * 24
+
+
+def test_word_counts_either_way(spark, monkeypatch):
+    docs = spark.createDataFrame([("A b a",), ("b\tc",), (None,), ("",)], "text string")
+    wanted = spark.createDataFrame([("a",), ("c",), ("z",)], "word string")
+    for most in (10, 1):
+        monkeypatch.setattr(pii, "BROADCAST_WORDS", most)
+        assert sorted(map(tuple, pii.word_counts(docs, wanted).collect())) == [("a", 2), ("c", 1)]
