@@ -8,7 +8,7 @@ crosses a block boundary through a small per-block table: one row per
 (series, block), which grows with the time span, not with the row count.
 
 * ``positions``       exact 1-based position of each row within its series
-* ``running_sum``     exact running total in series order
+* ``running_sum``     exact running total in series order (``running_sums``: of several columns)
 * ``fill_forward``    last present value at or before each row
 * ``fill_backward``   first present value at or after each row
 * ``halo_frame``      copies into each time block the few rows before and after
@@ -16,7 +16,8 @@ crosses a block boundary through a small per-block table: one row per
 * ``fill_both``       forward and backward fill in one pass
 
 ``block`` must be non-decreasing along the order within a series (a
-truncated timestamp, a hash range, a coarse score band).
+truncated timestamp, a hash range, a coarse score band). ``sized_block`` makes
+time blocks short enough for the busiest series.
 """
 
 from __future__ import annotations
@@ -38,6 +39,19 @@ def time_block(ts: str, seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def sized_block(df: DataFrame, keys: Sequence[str], ts: str, rows: int = 1_000_000, seconds: int = 3600) -> Column:
+    """Block id of a timestamp, in blocks that hold about ``rows`` rows of one series at most.
+
+    The busiest stretch of ``seconds`` decides: blocks are that long, or
+    shorter in proportion to its rows, down to a millisecond. Its count is a subquery of
+    the plan that uses the blocks, so nothing runs before.
+    """
+    counts = df.groupBy(*keys, time_block(ts, seconds)).agg(F.count("*").alias("n"))
+    parts = F.least(F.greatest(F.ceil(F.max("n") / F.lit(rows)), F.lit(1)), F.lit(seconds * 1000))
+    width = counts.agg(F.coalesce(F.lit(seconds * 1_000_000) / parts, F.lit(1.0)).cast("long").alias("width"))
+    return F.floor(F.unix_micros(F.col(ts)) / width.scalar()).cast("long")
+
+
 def _block_offsets(counts: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Sum of ``value`` over all earlier blocks of the same series."""
     w = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -66,14 +80,22 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
     ``frame_end=0`` includes the current row; ``-1`` sums only earlier rows.
     """
+    return running_sums(df, keys, order, block, {out: value}, frame_end)
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
+                 values: dict[str, str], frame_end: int = 0) -> DataFrame:
+    """``running_sum`` of several columns at once; ``values`` maps each new column to the one it sums."""
     d = _with_block(df, block)
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    d = d.withColumn("_local", F.coalesce(F.sum(value).over(w), F.lit(0)))
-    totals = d.groupBy(*keys, BLOCK).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_t"))
-    offsets = _block_offsets(totals, keys, "_t", "_off").select(*keys, BLOCK, "_off")
-    return (d.join(offsets, [*keys, BLOCK], "inner")
-            .withColumn(out, F.col("_off") + F.col("_local"))
-            .drop("_local", "_off", BLOCK))
+    d = d.withColumns({f"_local_{out}": F.coalesce(F.sum(value).over(w), F.lit(0)) for out, value in values.items()})
+    totals = d.groupBy(*keys, BLOCK).agg(*[F.coalesce(F.sum(value), F.lit(0)).alias(f"_t_{out}")
+                                           for out, value in values.items()])
+    for out in values:
+        totals = _block_offsets(totals, keys, f"_t_{out}", f"_off_{out}")
+    d = d.join(totals.drop(*[f"_t_{out}" for out in values]), [*keys, BLOCK], "inner")
+    return d.withColumns({out: F.col(f"_off_{out}") + F.col(f"_local_{out}") for out in values}).drop(
+        BLOCK, *[f"_{part}_{out}" for part in ("off", "local") for out in values])
 
 
 def _fill(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
