@@ -21,7 +21,7 @@ def reference_sql(name: str) -> str:
     """The standalone SQL statement of job ``name``, with shared prefixes expanded."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     for part in ("runs", "curve", "verdicts", "stress", "phase", "roof", "cost", "summary", "requests", "corr", "spikes",
-                 "calls", "log", "live"):
+                 "calls", "log", "live", "timed"):
         token = "{" + part + "}"
         if token in text:
             text = text.replace(token, _part(part))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kneelab.operators import capacity as P
 from kneelab.operators import curve as K
 from kneelab.operators.aggregates import class_members
+from kneelab.operators.builds import compare_builds
 from kneelab.params import DEFAULT_ALARMS
 from kneelab.plans import inputs
 from kneelab.session import work_dir
@@ -202,3 +203,10 @@ def scaling_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether achieved performance failed to grow with intensity from batch 192 to 512."""
     d = P.scaling_mismatch(P.roofline(inputs.curve(spark, data_dir)))
     return d.select("service_id", "ai_growth", "perf_growth", "mismatch")
+
+
+def build_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each build's load test against the build tested before it on the same service and host."""
+    return compare_builds(inputs.runs(spark, data_dir)).select(
+        "service_id", "host", "build", "previous_build", "common_points", "latency_change_pct", "worse_points", "first_cliff",
+        "previous_cliff", "verdict")

@@ -7,11 +7,12 @@ are identical rows, so a record is kept once by ``record_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kneelab.functions import columns as C
 from kneelab.operators import monitoring as Q
+from kneelab.plans import inputs
 from kneelab.session import work_dir
 from kneelab.sources.tables import read_table, stream_table
 from kneelab.streaming import sinks
@@ -146,3 +147,35 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     d = d.join(best, "session_id", "inner").withColumn("best", F.col("threshold") == F.col("_best"))
     return d.select("session_id", "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "fpr", "fatigue",
                     "best")
+
+
+def alert_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best alert threshold of each breach model over all its logged outcomes, beside the one in use.
+
+    An event belongs to the model named by its session's earliest readable
+    start marker. The best threshold has the highest recall, then precision.
+    """
+    log = _records(spark, data_dir)
+    model = F.from_json("metadata", Q.SESSION_META)["model_id"]
+    starts = log.where("log_type = 'SESSION_START'").select("session_id", "logged_at", "record_id", model.alias("model_id")).where(
+        "model_id is not null").groupBy("session_id").agg(F.min_by("model_id", F.struct("logged_at", "record_id")).alias("model_id"))
+    stored = inputs.breach_models(spark, data_dir).select("model_id", C.nan_to_null("threshold").alias("current"))
+    truth = C.nan_to_null("ground_truth.latency_ms") > C.nan_to_null("ground_truth.sla_threshold_ms")
+    events = log.where("log_type = 'INFERENCE_EVENT'").select(
+        "session_id", C.nan_to_null("model_output.breach_probability").alias("p"), C.flag(truth).alias("actual")).where("p is not null")
+    events = events.join(starts, "session_id").join(stored, "model_id", "left")
+
+    def measured(t: Column) -> Column:
+        """Aggregate: recall, precision (0 on a zero divisor) and minus the threshold, which orders the best one last."""
+        caught = F.count_if(F.col("actual") & (F.col("p") >= t))
+        recall, precision = C.div(caught, F.count_if("actual")), C.div(caught, F.count_if(F.col("p") >= t))
+        return F.struct(F.coalesce(recall, F.lit(0.0)).alias("recall"), F.coalesce(precision, F.lit(0.0)).alias("precision"),
+                        (-F.max(t)).alias("minus"))
+
+    d = events.groupBy("model_id").agg(
+        F.count("*").alias("events"), F.count_if("actual").alias("breaches"), F.max("current").alias("current_threshold"),
+        measured(F.col("current")).alias("now"), F.greatest(*[measured(F.lit(t)) for t in THRESHOLDS]).alias("best"))
+    known = F.col("current_threshold").isNotNull()
+    return d.select("model_id", "events", "breaches", "current_threshold", F.when(known, F.col("now.recall")).alias("current_recall"),
+                    F.when(known, F.col("now.precision")).alias("current_precision"), (-F.col("best.minus")).alias("chosen_threshold"),
+                    F.col("best.recall").alias("chosen_recall"), F.col("best.precision").alias("chosen_precision"))
