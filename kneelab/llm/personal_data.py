@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kneelab.llm.words import word_counts
 from kneelab.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -31,7 +32,6 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-BROADCAST_WORDS = 100_000
 SEEN = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
         "base array<struct<start:long,kind:int,end:long>>, "
         "near array<struct<start:long,kind:int,end:long,seed:boolean,value:string,before:string,after:string>>")
@@ -109,19 +109,6 @@ def find(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(rows, SEEN).withColumn("row", F.monotonically_increasing_id())
 
 
-def word_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often each of the ``wanted`` words (word) stands in all texts.
-
-    Up to ``BROADCAST_WORDS`` of them go to all tasks, which then shuffle no
-    other words; more are picked out of the counts of all words.
-    """
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word"))
-    few = wanted.count() <= BROADCAST_WORDS
-    counted = words.join(F.broadcast(wanted), "word", "left_semi") if few else words
-    counted = counted.groupBy("word").agg(F.count("*").alias("total"))
-    return counted if few else counted.join(wanted, "word", "left_semi")
-
-
 def discover(spark: SparkSession, docs: DataFrame, seen: DataFrame, accept: float = 0.6, support: int = 3) -> DataFrame:
     """(kind, value) of the candidates that the patterns confirm.
 

@@ -1,9 +1,12 @@
 """Repetition rules for text quality, from a suffix array over each text's words.
 
 Adjacent suffixes share a longest common prefix; every prefix of three or more
-words is a repeated passage. The union of those passages gives the covered
-share of the text, and the longest prefix its longest repeat. Null and empty
-texts have no words and fail the base rules. Repeated rows each get a result.
+words is a repeated passage. Their union counts the repeated words of the base
+rules. Passages of ``LONG`` or more words hardly occur twice in ordinary prose,
+so a much smaller share of them fails a text, and so does one very long repeat.
+Null and empty texts have no words and fail the base rules. Repeated rows each
+get a result, an empty table an empty one. Other columns are not looked at. Memory grows with the words of
+one text times the logarithm of its longest repeat.
 """
 
 from __future__ import annotations
@@ -14,8 +17,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+LONG = 10
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-          "base_failed boolean, kept boolean, longest_repeat long")
+          "base_failed boolean, kept boolean, longest_repeat long, n_long_repeat_words long")
 
 
 def longest_repeats(words: list) -> np.ndarray:
@@ -53,8 +57,12 @@ def covered(lengths: np.ndarray, least: int) -> int:
     return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
-def quality(docs: DataFrame, max_covered: float = 0.5, max_repeat: int = 200) -> DataFrame:
-    """Word counts, repetition and the keep verdict of every text in ``docs`` (doc_id, text)."""
+def quality(docs: DataFrame, max_covered: float = 0.2, max_repeat: int = 200) -> DataFrame:
+    """Word counts, repetition and the keep verdict of every text in ``docs`` (doc_id, text).
+
+    A text is kept if it passes the base rules, long repeats cover at most
+    ``max_covered`` of its words, and none is longer than ``max_repeat``.
+    """
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -63,12 +71,12 @@ def quality(docs: DataFrame, max_covered: float = 0.5, max_repeat: int = 200) ->
                 words = text.encode().split()  # bytes split at the six ASCII white-space characters only
                 lengths = longest_repeats(words)
                 lines = [x for x in text.split("\n") if x.strip(" \t\n\r\v\f")]
-                n, repeated = len(words), covered(lengths, 3)
+                n, repeated, at_length = len(words), covered(lengths, 3), covered(lengths, LONG)
                 longest = int(lengths.max(initial=0))
                 failed = n < 50 or 100 * repeated > 50 * n
                 out.append((doc_id, n, len(text) - sum(map(text.count, " \t\n\r\v\f")),
                             sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed,
-                            not failed and repeated <= max_covered * n and longest <= max_repeat, longest))
+                            not failed and at_length <= max_covered * n and longest <= max_repeat, longest, at_length))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in SCHEMA.split(", ")]).astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(rows, SCHEMA)

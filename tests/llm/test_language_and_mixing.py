@@ -1,3 +1,4 @@
+import math
 import os
 
 from kneelab.llm import language, mixing
@@ -38,3 +39,22 @@ def test_mix_keeps_every_text_and_meets_the_budget(spark):
     assert sum(r.source == "big" for r in got) == 80 and sum(r.source == "small" for r in got) == 30
     assert [sum(r.source == "big" and r.mix_block == b for r in got) for b in range(5)] == [16] * 5
     assert mixing.mix(spark, d.limit(0)).count() == 0
+
+
+def test_mix_meets_a_target_entropy(spark):
+    rows = [(i, "a b c d", "en", "big" if i < 900 else "mid" if i < 990 else "small") for i in range(1000)]
+    got = mixing.mix(spark, spark.createDataFrame(rows, ROWS), entropy=1.2).groupBy("source").count().collect()
+    n = {r.source: r["count"] for r in got}
+    shares = [x / sum(n.values()) for x in n.values()]
+    assert n["big"] == 900 and abs(-sum(p * math.log2(p) for p in shares) - 1.2) < 0.01
+
+
+def test_mix_with_odd_columns_ids_and_sources(spark):
+    rows = [(1, f"text {i}", s, "kept", i, -1) for i, s in enumerate(["", None, "", None, "x"] * 4)]
+    d = spark.createDataFrame(rows, "doc_id long, text string, source string, _source string, __words int, mix_block int")
+    got = mixing.mix(spark, d, max_repeats=1.0, blocks=2)
+    assert got.columns == ["doc_id", "text", "source", "_source", "__words", *mixing.ADDED]
+    assert sorted(r["__words"] for r in got.collect()) == list(range(20)) and {r["_source"] for r in got.collect()} == {"kept"}
+    for s in ("", None, "x"):  # each source is cut into the blocks for itself
+        assert {r.mix_block for r in got.collect() if r.source == s} == {0, 1}
+    assert len({r.mix_place for r in got.collect()}) == 20

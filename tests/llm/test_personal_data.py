@@ -2,6 +2,7 @@ import random
 import re
 
 from kneelab.llm import personal_data as pii
+from kneelab.llm import words
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -48,11 +49,11 @@ def test_neighbouring_words_are_whole_and_never_identifiers():
 
 def test_discovery_goes_on_until_nothing_new_is_found(spark):
     # made-up numbers: those of each link stand next to a word that mostly goes with those of the link before
-    words = "call dial ring phone mobile fax desk office home".split()
-    rows = [f"{words[0]} +1 499 555 {i:04d}" for i in range(20)]
+    labels = "call dial ring phone mobile fax desk office home".split()
+    rows = [f"{labels[0]} +1 499 555 {i:04d}" for i in range(20)]
     for link in range(8):
         numbers = [f"499-{link}55-{i:04d}" for i in range(4)]
-        rows += [f"{words[link]} {n}" for n in numbers] + [f"{words[link + 1]} {n}" for n in numbers * 5]
+        rows += [f"{labels[link]} {n}" for n in numbers] + [f"{labels[link + 1]} {n}" for n in numbers * 5]
     d = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = pii.personal_data(spark, d).where("spans <> '' and n_phone = 0").count()
     assert got == 8 * 24
@@ -62,5 +63,5 @@ def test_word_counts_either_way(spark, monkeypatch):
     docs = spark.createDataFrame([("A b a",), ("b\tc",), (None,), ("",)], "text string")
     wanted = spark.createDataFrame([("a",), ("c",), ("z",)], "word string")
     for most in (10, 1):
-        monkeypatch.setattr(pii, "BROADCAST_WORDS", most)
-        assert sorted(map(tuple, pii.word_counts(docs, wanted).collect())) == [("a", 2), ("c", 1)]
+        monkeypatch.setattr(words, "BROADCAST_WORDS", most)
+        assert sorted(map(tuple, words.word_counts(docs, wanted).collect())) == [("a", 2), ("c", 1)]

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 from tokenizers import Tokenizer
 
@@ -26,6 +27,28 @@ def test_quality_of_odd_rows(spark):
     assert repetition.quality(d.limit(0)).count() == 0
 
 
+def test_long_repeats_fail_a_text_that_passes_the_base_rules(spark):
+    passage, rest = " ".join(f"p{i}" for i in range(190)), " ".join(f"r{i}" for i in range(620))
+    short = " ".join(f"r{i} r{i + 1} r{i + 2} ." for i in range(0, 120, 4))  # repeats of three words only
+    rows = [(1, f"{passage} {rest} {passage}"), (2, f"{passage} {rest}"), (3, f"{rest} {short}"), (4, f"{passage * 9} {rest * 9}")]
+    got = {r.doc_id: r for r in repetition.quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not got[1].base_failed and not got[1].kept and got[1].longest_repeat == 190 and got[1].n_long_repeat_words == 380
+    assert got[2].kept and got[3].kept and got[3].n_repeat_words > got[3].n_long_repeat_words == 0
+    assert got[4].base_failed
+
+
+def test_counts_equal_plain_ones(spark):
+    rng = random.Random(3)
+    parts = ["word", "#", "<|", "é", " ", "  ", "\t", "\n", "\r\n", "\u00a0", "\x1c", "a\nb\n", "same line\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300)]
+    for r in repetition.quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        text = texts[r.doc_id]
+        lines = [x for x in text.split("\n") if re.search(r"[^ \t-\r]", x)]
+        words = re.findall(r"[^ \t-\r]+", text)
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), sum(x in lines[:i] for i, x in enumerate(lines)))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines) == want
+
+
 def test_joined_chunks_equal_the_whole_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as f:
