@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kneelab.session import materialize
+
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str],
                     accuracy: int = 10000) -> DataFrame:
@@ -40,6 +42,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequence
         F.element_at("_b", F.col("_i") * 2 + 1).alias("_lo"), F.element_at("_b", F.col("_i") * 2 + 2).alias("_hi"),
         ((F.col("n") - F.lit(1)).cast("double") * F.col("_p")).alias("_h"))
 
+    # written once: a sketch evaluated again may merge in another order and bracket other values
+    targets = materialize(df.sparkSession, targets, "quantile_brackets")
+
     # each row meets one target per wanted quantile: a fixed factor, never pairs within a group
     j = rows.join(targets.select(*keys, "_i", "_lo", "_hi"), keys, "inner")
     below = j.groupBy(*keys, "_i").agg(F.count(F.when(v < F.col("_lo"), 1)).alias("_below"))

@@ -220,7 +220,10 @@ def latency_box(runs: DataFrame, by: Sequence[str], value: str = "avg_latency_ms
 
 
 def headline_summary(runs: DataFrame, curve: DataFrame, keys: Sequence[str] = KEYS, x: str = X) -> DataFrame:
-    """Extremes of the curve with their batch sizes, growth and collapse factors, safe and critical lists."""
+    """Extremes of the curve with their batch sizes, growth and collapse factors, safe and critical lists.
+
+    Beside them the correlations of throughput, CPU and batch size with latency and the overall breach share.
+    """
     by_curve = curve.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("points"),
         F.max("throughput").alias("peak_throughput"),
@@ -240,6 +243,9 @@ def headline_summary(runs: DataFrame, curve: DataFrame, keys: Sequence[str] = KE
     by_runs = runs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("runs"),
         C.guarded_corr("throughput", "avg_latency_ms").alias("r_throughput"),
+        C.guarded_corr("cpu_raw", "avg_latency_ms").alias("r_cpu"),
+        C.guarded_corr(F.col(x).cast("double"), "avg_latency_ms").alias("r_batch"),
+        C.pct_true(F.col("p95_latency_ms") > F.lit(DEFAULT_LIMITS.sla_ms)).alias("overall_breach_pct"),
     )
     return by_runs.join(by_curve, list(keys), "inner")
 

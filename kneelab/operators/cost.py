@@ -54,17 +54,21 @@ def pareto_frontier(points: DataFrame, lat: str = "avg_latency_ms", cost: str =
                     keys: Sequence[str] = KEYS) -> DataFrame:
     """``on_frontier``: no other point of the series is <= on both and < on one.
 
-    Exact without pairing points: a point is dominated when some point with
-    strictly lower latency has cost <= its cost (a running minimum over
-    distinct latency levels), or when a point with equal latency has strictly
-    lower cost. Identical points both stay.
+    In order of latency, then cost, a point is dominated when an earlier one
+    costs no more. Identical points share the costs before the first of them, so both stay.
     """
-    levels = points.groupBy(*keys, lat).agg(F.min(cost).alias("_level_min"))
-    w = Window.partitionBy(*keys).orderBy(lat).rowsBetween(Window.unboundedPreceding, -1)
-    levels = levels.withColumn("_lower_min", F.min("_level_min").over(w))
-    d = points.join(levels, [*keys, lat], "left")
-    dominated = C.flag(F.col("_lower_min") <= F.col(cost)) | C.flag(F.col("_level_min") < F.col(cost))
-    return d.withColumn("on_frontier", ~dominated).drop("_level_min", "_lower_min")
+    found = F.col(lat).isNotNull() & F.col(cost).isNotNull()
+    earlier = Window.partitionBy(*keys).orderBy(lat, cost).rowsBetween(Window.unboundedPreceding, -1)
+    cheapest = F.coalesce(F.min(F.when(found, F.col(cost))).over(earlier), F.lit(float("inf")))
+    first = F.max("_cheapest").over(Window.partitionBy(*keys, lat, cost))
+    return points.withColumn("_cheapest", cheapest).withColumn("_cheapest", first).withColumn(
+        "on_frontier", ~C.flag(found & (F.col("_cheapest") <= F.col(cost)))).drop("_cheapest")
+
+
+def safe_and_worst(points: DataFrame, keys: Sequence[str] = KEYS, x: str = X) -> DataFrame:
+    """Per series, ``first_safe``: the smallest point without a breach, and ``worst``: the one with the highest latency."""
+    return points.groupBy(*keys).agg(F.min(F.when(F.col("breach_pct") == 0, F.col(x))).alias("first_safe"),
+                                     C.argmax_first("avg_latency_ms", x).alias("worst"))
 
 
 CRITERIA = ("avg_latency_ms", "total_cost_per_request_usd", "breach_rate")

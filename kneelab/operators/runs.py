@@ -25,7 +25,7 @@ RUN_METRICS_MS = {
 
 def normalise_tag(c: str) -> Column:
     """Trim surrounding white space and lower-case a tag; NULL stays NULL."""
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def prepare_runs(raw: DataFrame) -> DataFrame:
@@ -63,14 +63,15 @@ def _order(order: SeriesOrder) -> list[Column]:
     return [F.col(order.time), F.col(order.tiebreak)]
 
 
-def _block(order: SeriesOrder) -> Column:
-    return series.time_block(order.time, order.block_seconds)
+def _block(runs: DataFrame, keys: list[str], order: SeriesOrder) -> Column:
+    return series.sized_block(runs, keys, order.time, order.block_rows, order.block_seconds)
 
 
 def fill_gaps(runs: DataFrame, value: str = "cpu_usage", out: str = "cpu_filled",
               order: SeriesOrder = DEFAULT_ORDER) -> DataFrame:
     """Missing readings (NULL; prepare zeros and NaN as NULL first) take the previous present one."""
-    return series.fill_forward(runs, list(order.keys), _order(order), _block(order), value, out)
+    keys = list(order.keys)
+    return series.fill_forward(runs, keys, _order(order), _block(runs, keys, order), value, out)
 
 
 def smooth_median(runs: DataFrame, value: str = "cpu_usage", out: str = "cpu_smooth",
@@ -86,7 +87,7 @@ def smooth_median(runs: DataFrame, value: str = "cpu_usage", out: str = "cpu_smo
     half = width // 2
     keys = list(order.keys)
     cols = _order(order)
-    d = series.halo_frame(runs, keys, cols, _block(order), before=half, after=half)
+    d = series.halo_frame(runs, keys, cols, _block(runs, keys, order), before=half, after=half)
     w = Window.partitionBy(*keys, series.BLOCK).orderBy(*cols).rowsBetween(-half, half)
     d = (d.withColumn("_median", F.percentile(F.col(value), 0.5).over(w))
          .filter(F.col("_home")).drop("_home"))
@@ -146,7 +147,7 @@ def number_runs(runs: DataFrame, x: str = "batch_size", order: SeriesOrder = DEF
                 out: str = "run_number") -> DataFrame:
     """1-based position of each run among runs of the same series and batch size, in time order."""
     keys = [*order.keys, x]
-    d = series.positions(runs, keys, _order(order), _block(order), out=out)
+    d = series.positions(runs, keys, _order(order), _block(runs, keys, order), out=out)
     return d.withColumn(out, F.col(out).cast("int"))
 
 

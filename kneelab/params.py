@@ -23,7 +23,8 @@ class SeriesOrder:
     keys: tuple[str, ...] = ("service_id",)
     time: str = "wall_clock_time"
     tiebreak: str = "run_id"
-    block_seconds: int = 3600
+    block_seconds: int = 3600            # longest block; busier series get shorter ones
+    block_rows: int = 1_000_000          # about the most runs of a series in one block
 
 
 @dataclass(frozen=True)

@@ -128,8 +128,8 @@ def degradation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density of breach probability per session and true class over the class's own range."""
-    events = _scored(spark, data_dir).where(F.col("actual").isNotNull())
+    """Density of breach probability per session and true class over the class's own range; without ground truth there was no breach."""
+    events = _scored(spark, data_dir).withColumn("actual", C.flag(F.col("actual")))
     bins = F.when(F.col("actual"), F.lit(POSITIVE_BINS)).otherwise(F.lit(NEGATIVE_BINS))
     d = Q.equal_bin_histogram(events, ["session_id", "actual"], "breach_probability", bins)
     return d.select("session_id", "actual", F.col("bin").cast("int").alias("bin"), "bin_low", "bin_high", "count",

@@ -11,6 +11,7 @@ WITH runs AS (
          CASE WHEN (lower(CAST(cpu_usage AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE cpu_usage END AS cpu_raw,
          CASE WHEN (lower(CAST(cpu_usage AS VARCHAR)) IN ('nan', '-nan')) OR cpu_usage = 0 THEN NULL ELSE cpu_usage END AS cpu,
          CASE WHEN (lower(CAST(memory_usage AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE memory_usage END AS mem,
-         lower(trim(scenario)) AS scenario, lower(trim(regime)) AS regime
+         lower(regexp_replace(scenario, '^\s+|\s+$', '', 'g')) AS scenario,
+         lower(regexp_replace(regime, '^\s+|\s+$', '', 'g')) AS regime
   FROM load_runs
 )

@@ -1,6 +1,6 @@
 {log},
-v AS (SELECT session_id, actual, breach_probability AS p FROM out
-      WHERE breach_probability IS NOT NULL AND actual IS NOT NULL),
+v AS (SELECT session_id, coalesce(actual, false) AS actual, breach_probability AS p FROM out
+      WHERE breach_probability IS NOT NULL),
 g AS (
   SELECT session_id, actual, min(p) AS lo, max(p) AS hi, count(*) AS n, CASE WHEN actual THEN 10 ELSE 20 END AS nb
   FROM v GROUP BY session_id, actual

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from kneelab.functions import columns as C
 from kneelab.operators import aggregates as A
+from kneelab.operators import capacity as P
+from kneelab.operators import cost as K
 from kneelab.operators import runs as R
 from kneelab.plans import inputs
-from kneelab.session import work_dir
+from kneelab.plans.curve_jobs import observed_cliff
+from kneelab.session import materialize, work_dir
 from kneelab.sources.reports import write_csv
 
 
@@ -94,6 +97,23 @@ def headline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     "r_throughput")
 
 
+def operating_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each service can be pushed: its first safe, worst and critical batch sizes, and what drives its latency.
+
+    The breach share is set against the service's error budget, the batch size
+    where throughput falls fastest against the first one diagnosed as a collapse.
+    """
+    curve = materialize(spark, inputs.curve(spark, data_dir), "operating_limits")
+    head = A.headline_summary(inputs.runs(spark, data_dir), curve).select("service_id", "overall_breach_pct", "r_throughput", "r_cpu", "r_batch")
+    phase = P.phase_transition(curve, combined=False).groupBy("service_id").agg(F.min("critical_batch").alias("critical_batch"))
+    budgets = inputs.services(spark, data_dir).select("service_id", "error_budget")
+    d = head.join(K.safe_and_worst(curve), "service_id").join(P.compare_with_observed(phase, observed_cliff(spark, data_dir)), "service_id").join(
+        budgets, "service_id", "left")
+    return d.select("service_id", "first_safe", "worst", "critical_batch", F.col("observed").alias("collapse_batch"), "close_match",
+                    "overall_breach_pct", C.div(F.col("overall_breach_pct") / 100, "error_budget").alias("budget_use"),
+                    "r_throughput", "r_cpu", "r_batch")
+
+
 def enriched_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs with breach label, item cost, band and run number: the dashboard's run table."""
     d = R.item_cost(R.label_breach(inputs.runs(spark, data_dir)))

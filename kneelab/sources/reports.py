@@ -40,8 +40,8 @@ def nest_report(df: DataFrame, keys: Sequence[str], order: str, params: dict[str
     return d.withColumn("generated_at", F.current_timestamp())
 
 
-def write_report(report: DataFrame, path: str, by: str | None = None) -> None:
-    """Write the nested report as JSON lines, one folder per series value of ``by`` when given."""
+def write_report(report: DataFrame, path: str, by: str | Sequence[str] | None = None) -> None:
+    """Write the nested report as JSON lines, one folder per value of the column or columns ``by`` when given."""
     w = report.write.mode("overwrite")
     if by:
         w = w.partitionBy(by)
