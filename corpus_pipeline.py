@@ -17,8 +17,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Rows are told apart by id and text together, as ids can be missing or repeated."""
     row = F.xxhash64("doc_id", "text")
     first = simhash.near_duplicates(spark, docs.select(row.alias("doc_id"), "text")).where("doc_id = component_id")
-    return docs.withColumn("_row", row).join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").dropDuplicates(
-        ["_row"]).select(*docs.columns)
+    kept = docs.select(row.alias("row"), F.struct("*").alias("doc")).join(first.select(F.col("doc_id").alias("row")), "row", "left_semi")
+    return kept.dropDuplicates(["row"]).select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
