@@ -3,10 +3,12 @@
 A bounded sample of the vectors is joined to a neighbour graph, and the graph
 is cut into balanced parts with few neighbours across them. A softmax
 classifier learns, for a vector, how its neighbours spread over the parts.
-Every vector is stored in its most probable part. A query visits its most
-probable parts until they promise ``promise`` of its neighbours, and all
-vectors there are ranked by exact Euclidean distance. Clustered vectors need
-few visits; vectors without structure need many.
+Every vector is stored in its most probable part; crowded parts are made less
+probable until none holds much more than the others. A query visits its most
+probable parts, and all vectors there are ranked by exact Euclidean distance. How
+many it visits is set on sample vectors kept from the classifier, so that ``recall`` of
+their true neighbours lie there. Clustered vectors need few visits; vectors without
+structure need many.
 
 Vectors that are null, zero, of an uncommon length, or hold a null or
 non-finite number take no part. Repeated ids count once, with the smallest
@@ -71,18 +73,37 @@ def softmax(z: np.ndarray) -> np.ndarray:
 class Router:
     """Two softmax classifiers: the part a vector is stored in, and how its neighbours spread over the parts."""
 
-    def __init__(self, sample: np.ndarray, k: int = 10):
+    def __init__(self, sample: np.ndarray, k: int = 10, recall: float = 0.93):
         parts = int(np.clip(len(sample) // PART_SAMPLE, 1, PARTS))
         self.mean = sample.mean(axis=0) if len(sample) else np.zeros(1)
         self.scale = max(float(sample.std()), 1e-30) if len(sample) else 1.0
         self.home = self.route = np.zeros((len(self.mean) + 1, parts))
+        self.promise = 1.0
         if parts == 1:
             return
         near = neighbour_graph(sample, k)
         part = balanced_parts(sample, near, parts)
         own = np.eye(parts)[part]
         self.home = self.fit(sample, (own + k * spread(near, part, parts)) / (k + 1))
-        self.route = self.fit(sample, spread(near, self.stored(sample), parts))
+        self.level(sample)
+        held, aside = spread(near, self.stored(sample), parts), np.arange(len(sample)) % 4 == 0
+        self.route = self.fit(sample[~aside], held[~aside])
+        p = self.visits(sample[aside])
+        order = np.argsort(-p, axis=1, kind="stable")
+        p, held = (np.take_along_axis(x, order, axis=1) for x in (p, held[aside]))
+        before = p.cumsum(axis=1) - p
+        self.promise = next(x for x in np.linspace(0, 1, 101)[1:] if (held * (before < x)).sum(axis=1).mean() >= recall or x == 1)
+
+    def level(self, sample: np.ndarray, most: float = 1.2, steps: int = 500) -> None:
+        """Take crowded parts' appeal away until none holds over ``most`` times the mean of ``sample``."""
+        scores = self.inputs(sample) @ self.home
+        step = 0.02 * scores.std()
+        for _ in range(steps):
+            size = np.bincount(scores.argmax(axis=1), minlength=scores.shape[1]) * scores.shape[1] / len(sample)
+            if size.max() <= most:
+                return
+            self.home[-1] -= step * (size - 1)
+            scores -= step * (size - 1)
 
     def inputs(self, x: np.ndarray) -> np.ndarray:
         return np.c_[(x - self.mean) / self.scale, np.ones(len(x))]
@@ -129,14 +150,14 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & sound).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def search(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 10, promise: float = 0.95) -> DataFrame:
+def search(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0.93) -> DataFrame:
     """(query_id, rank, vec_id, score) of the nearest rows of ``vectors`` (vec_id, embedding) for those in ``is_query``."""
     d = materialize(spark, usable(vectors), "neighbour_vectors")
     lengths = d.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     length, total = lengths or (0, 1)
     d = d.where(F.size("embedding") == length)
     chosen = d.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < SAMPLE / total * (1 << 30)).orderBy("vec_id")
-    router = Router(np.array([r.embedding for r in chosen.select("embedding").collect()], float))
+    router = Router(np.array([r.embedding for r in chosen.select("embedding").collect()], float), k, recall)
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -155,7 +176,7 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 1
                 order = np.argsort(-p, axis=1, kind="stable")
                 before = np.cumsum(np.take_along_axis(p, order, axis=1), axis=1) - np.take_along_axis(p, order, axis=1)
                 rows = np.cumsum(sizes[order], axis=1) - sizes[order]
-                yield b.assign(part=[o[x] for o, x in zip(order, (before < promise) | (rows <= k), strict=True)])
+                yield b.assign(part=[o[x] for o, x in zip(order, (before < router.promise) | (rows <= k), strict=True)])
 
     tiles = F.element_at(F.array(*[F.lit(int(-(-n // TILE_ROWS)) or 1) for n in sizes]), F.col("part") + 1)
     queries = index.where(is_query).select("vec_id", "embedding")
