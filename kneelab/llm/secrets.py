@@ -26,11 +26,12 @@ from kneelab.llm.words import word_counts
 from kneelab.session import materialize
 
 TOKEN = "[A-Za-z0-9+/_-]{16,}"
-#: A credential's name and the sign that assigns its value, or the word before an access token in a header.
-NAME = r"(?<![\w.-])[\w.-]*(?i:(?<!mon|tur|don|hoc|joc)key|token|secret|passphrase|password|passwd|pwd|credentials?)"
-ASSIGNED = rf"(?:{NAME}[\"']?[ \t]*(?:=>|:=|==?|:)[ \t]*|(?<![\w.-])(?i:bearer)[ \t]+)"
+#: The end of a credential's name and the sign that assigns its value, or the word before an access token in a header.
+NAME, SIGN = "(?i:(?<!mon|tur|don|hoc|joc)key|token|secret|passphrase|password|passwd|pwd|credentials?)", r"[\"']?[ \t]*(?:=>|:=|==?|:)[ \t]*"
+ASSIGNED = rf"(?=[bckpstBCKPST])(?:{NAME}{SIGN}|\b(?i:bearer)[ \t]+)"  # the first look is cheap and fails almost everywhere
 VALUE = r"(?:\"[^\"\n]+\"|'[^'\n]+'|[^\s\"'<>,;]*[^\s\"'<>,;.!?:)])"
-CANDIDATE = f"{ASSIGNED}{VALUE}|{TOKEN}"
+#: A long token starts where no token character stands before it, and is no name that a value is assigned to.
+CANDIDATE = rf"{ASSIGNED}{VALUE}|(?<![A-Za-z0-9+/_-]){TOKEN}+(?<!{NAME}(?={SIGN}))"
 PLACEHOLDER = r"(?i)your[_-]|example|placeholder|change.?me|[_-]here$|x{4,}|[*]{3,}|^[$][{(]|^[{]"
 ISSUER = r"^(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abps]-[A-Za-z0-9-]{10,})$"
 ACCESS = r"(?i)\b(?:auth\w*|login|log in|access|credentials?|sign in|api|aws|ssh|vault)\b"
@@ -77,7 +78,7 @@ def candidates(docs: DataFrame) -> DataFrame:
 
     ``number`` counts the candidates of a text from 0; ``start`` and ``end`` are those of the value.
     """
-    d = pieces(docs.where(F.col("text").rlike(f"{TOKEN}|{ASSIGNED}")).select("doc_id", "text", "source")).select(
+    d = pieces(docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "text", "source")).select(
         "doc_id", text_key().alias("key"), F.coalesce("source", F.lit("")).alias("path"), F.posexplode("pieces").alias("number", "x"))
     d = materialize(docs.sparkSession, d.select("doc_id", "key", "path", "number", "x.*").distinct(), "secret_candidates")
     earlier = Window.partitionBy("doc_id", "key", "path").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
