@@ -80,13 +80,13 @@ def write_session_log(spark: SparkSession, scored: DataFrame, root: str) -> Data
     """Write the monitor's session log: numbered events, and start and end markers in their own folder.
 
     A session is one service and UTC day. ``run_index`` numbers a session's
-    events by event time, then event id; the numbering runs per hour block
+    events by event time, then event id; the numbering runs per time block
     and carries block offsets, so a busy session is not sorted in one task.
     Markers go outside the event folder, whose readers trust its own files.
     """
     events = scored.where(F.col("model_output.breach_probability").isNotNull())
     numbered = series.positions(events, ["session_id"], [F.col("logged_at"), F.col("event_id")],
-                                series.time_block("logged_at", 3600), out="_pos")
+                                series.sized_block(events, ["session_id"], "logged_at"), out="_pos")
     numbered = numbered.withColumns({"log_type": F.lit("INFERENCE_EVENT"), "run_index": F.col("_pos") - F.lit(1)})
     numbered.drop("_pos").write.mode("overwrite").options(**JSON_OPTIONS).json(f"{root}/log/events")
 
