@@ -44,14 +44,22 @@ def text_key(text: str = "text") -> Column:
 
 
 def pieces(docs: DataFrame) -> DataFrame:
-    """Add ``pieces``, the candidates of each text in order: (hit, skipped: characters since the last one, before and after)."""
-    # as columns of their own, both arrays are made once per text, not once per candidate
-    d = docs.withColumns({"hits": F.regexp_extract_all("text", F.lit(f"({CANDIDATE})")), "gaps": F.split("text", CANDIDATE)})
-    after = F.slice("gaps", F.lit(2), F.size("hits"))
-    around = F.zip_with(F.slice("gaps", F.lit(1), F.size("hits")), after, lambda g, a: F.struct(
-        F.length(g).alias("skipped"), F.right(g, F.lit(NEARBY)).alias("before"), F.left(a, F.lit(NEARBY)).alias("after")))
-    return d.withColumn("pieces", F.zip_with("hits", around, lambda h, g: F.struct(
-        h.alias("hit"), g["skipped"].alias("skipped"), g["before"].alias("before"), g["after"].alias("after")))).drop("hits", "gaps")
+    """Candidates of every text in order: (..., number, hit, start of the hit, before and after: the text around).
+
+    One pass over a text sets marks around its candidates; it is then cut at the marks.
+    """
+    marked = F.regexp_replace(F.translate("text", "\x01\x02", "??"), f"({CANDIDATE})", "\x01$1\x02")
+    own = [c for c in docs.columns if c != "text"]
+    # the outer form keeps Spark from making the pieces twice, once to see whether there are any
+    d = docs.where(F.col("text").rlike(CANDIDATE)).select(*own, F.posexplode_outer(F.split(marked, "\x01")).alias("number", "piece"))
+    hit = F.when(F.col("number") > 0, F.substring_index("piece", "\x02", 1)).otherwise("")
+    gap = F.substring_index("piece", "\x02", -1)
+    d = d.select(*own, (F.col("number") - 1).alias("number"), hit.alias("hit"), F.length(gap).alias("gap"),
+                 F.left(gap, F.lit(NEARBY)).alias("after"), F.right(gap, F.lit(NEARBY)).alias("last"))
+    d = materialize(docs.sparkSession, d.distinct(), "secret_candidates")
+    text = Window.partitionBy(*own).orderBy("number")
+    start = F.sum(F.length("hit") + F.col("gap")).over(text.rowsBetween(Window.unboundedPreceding, -1))
+    return d.withColumns({"before": F.lag("last").over(text), "start": start}).where("number >= 0").drop("gap", "last")
 
 
 def lead(hit: Column) -> Column:
@@ -78,13 +86,8 @@ def candidates(docs: DataFrame) -> DataFrame:
 
     ``number`` counts the candidates of a text from 0; ``start`` and ``end`` are those of the value.
     """
-    d = pieces(docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "text", "source")).select(
-        "doc_id", text_key().alias("key"), F.coalesce("source", F.lit("")).alias("path"), F.posexplode("pieces").alias("number", "x"))
-    d = materialize(docs.sparkSession, d.select("doc_id", "key", "path", "number", "x.*").distinct(), "secret_candidates")
-    earlier = Window.partitionBy("doc_id", "key", "path").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    passed = F.coalesce(F.sum(F.col("skipped") + F.length("hit")).over(earlier), F.lit(0)) + F.col("skipped")
-    d = d.withColumns({"token": value(F.col("hit")), "assigned": lead(F.col("hit")) != ""}).withColumn(
-        "start", passed + F.length(lead(F.col("hit"))))
+    d = pieces(docs.select("doc_id", text_key().alias("key"), F.coalesce("source", F.lit("")).alias("path"), "text"))
+    d = d.withColumns({"token": value(F.col("hit")), "assigned": lead(F.col("hit")) != "", "start": F.col("start") + F.length(lead(F.col("hit")))})
     size = F.length("token")
     return d.join(known_share(docs, d.select("token").distinct()), "token", "left").select(
         "doc_id", "key", "path", "number", "token", "assigned", "start", (F.col("start") + size).alias("end"),
