@@ -31,13 +31,15 @@ SAMPLE, PART_SAMPLE, PARTS = 8192, 256, 32
 TILE_ROWS, TILE_QUERIES = 16_384, 8192
 
 
-def neighbour_graph(x: np.ndarray, k: int) -> np.ndarray:
-    """Indices of the ``k`` nearest other rows of each row."""
+def neighbour_graph(x: np.ndarray, k: int, block: int = 128) -> np.ndarray:
+    """Indices of the ``k`` nearest other rows of each row; memory holds the distances of ``block`` rows at a time."""
     out, norms = [], (x * x).sum(axis=1)
-    for at in range(0, len(x), 1024):
-        d = norms - 2 * x[at:at + 1024] @ x.T
+    for at in range(0, len(x), block):
+        d = x[at:at + block] @ x.T
+        d *= -2
+        d += norms
         d[np.arange(len(d)), np.arange(at, at + len(d))] = np.inf
-        out.append(np.argpartition(d, k, axis=1)[:, :k])
+        out.append(np.argpartition(d, k, axis=1)[:, :k].copy())  # a view would keep the order of all rows
     return np.concatenate(out)
 
 

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -28,3 +30,13 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     got = neighbours.search(spark, d, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r["rank"], r.vec_id, r.score) for r in got] == [(1, 2, 1.0), (2, 3, 1.0), (3, 1, 2.0)]
     assert neighbours.search(spark, d.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_the_graph_of_a_full_sample_needs_little_memory():
+    x = np.random.default_rng(4).normal(size=(neighbours.SAMPLE, 16))
+    tracemalloc.start()
+    near = neighbours.neighbour_graph(x, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
+    assert all(set(near[q]) == set(brute_force(x, q)) for q in (0, 127, 128, len(x) - 1))
