@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from kneelab.functions import columns as C
 
 
-def clean_calls(samples: DataFrame, by: Sequence[str] = ("run_key",)) -> DataFrame:
+def clean_calls(samples: DataFrame, by: Sequence[str] = ("run_key",), calls_per_task: int = 500_000) -> DataFrame:
     """Calls with a latency, each ``sample_id`` once.
 
     Copies of a call are identical rows, so the first copy is kept. The
     data is clustered by ``by`` first, which also serves the grouping that
-    follows (its keys include ``by``).
+    follows (its keys include ``by``). The number of partitions follows the
+    number of calls, so a task holds about ``calls_per_task`` of them however
+    large the table is.
     """
+    tasks = -(-samples.count() // calls_per_task) or 1
     d = samples.where(C.present("latency_s"))
-    return d.repartition(*by).dropDuplicates([*by, "sample_id"])
+    return d.repartition(tasks, *by).dropDuplicates([*by, "sample_id"])
 
 
 def run_statistics(calls: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Approximate quantiles: each value's rank must lie within 1% of n of the exact rank."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from kneelab.operators.samples import clean_calls
 from kneelab.plans import sample_jobs
 
 from compare import duck
@@ -37,3 +39,11 @@ def test_run_table_is_written_once_and_read_back(spark, sf001):
     assert "call_samples" not in plan
     assert d.count() == duck(sf001, "SELECT count(DISTINCT run_key) AS n FROM call_samples "
                                     "WHERE latency_s IS NOT NULL AND lower(CAST(latency_s AS VARCHAR)) NOT IN ('nan', '-nan')")["n"][0]
+
+
+def test_calls_of_a_task_do_not_grow_with_the_table(spark):
+    for n in (10_000, 40_000):
+        calls = spark.range(n).select(F.col("id").alias("sample_id"), (F.col("id") / 10).cast("long").alias("run_key"), F.lit(0.1).alias("latency_s"))
+        clean = clean_calls(calls.union(calls), calls_per_task=1000)
+        sizes = [r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == n and max(sizes) < 1000
