@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kneelab.operators.samples import clean_calls
+from kneelab.operators.samples import clean_calls, index_percentiles
 from kneelab.plans import sample_jobs
 
 from compare import duck
@@ -47,3 +47,14 @@ def test_calls_of_a_task_do_not_grow_with_the_table(spark):
         clean = clean_calls(calls.union(calls), calls_per_task=1000)
         sizes = [r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == n and max(sizes) < 1000
+
+
+def test_index_percentiles_do_not_depend_on_the_partitions(spark):
+    calls = spark.range(3000).select(F.col("id").alias("sample_id"), (F.col("id") % 100).alias("run_key"), F.lit(1).alias("service_id"),
+                                     F.lit(8).alias("batch_size"), (F.col("id") / 1000).alias("latency_s"))
+    clean = clean_calls(calls.union(calls), calls_per_task=200)
+    assert clean.rdd.getNumPartitions() == 30
+    got = index_percentiles(clean, {"p95": 0.95, "p99": 0.99}).collect()
+    assert len(got) == 100
+    for r in got:  # 30 calls each: places 28 and 29
+        assert (r.n_calls, r.p95, r.p99) == (30, pytest.approx(r.run_key + 2800), pytest.approx(r.run_key + 2900))
