@@ -2,11 +2,12 @@
 
 Paragraphs end at an empty line. Their line breaks are taken out, so wrapped
 notices stay whole, and the sentences with a licence word become notices. A
-sparse logistic regression over words and word pairs names the licence family
-of each. It learns from templates of every family, put between words of
+sparse logistic regression over the words and word pairs of the templates names the
+licence family of each. It learns from templates of every family, put between words of
 ordinary sentences of the corpus, and from ordinary sentences as the class
 ``unknown``. The least probability of a family is calibrated on ordinary sentences
-kept from training. A family stands only if the template that the notice holds best
+kept from training. All ordinary sentences of the corpus take part: those with the same
+known words and pairs are one weighted row. A family stands only if the template that the notice holds best
 is one of its own: at least ``LEAST_SHARE`` of its word pairs, and more pairs than
 of any other. So the lesser and the affero variants are told from the plain one.
 
@@ -17,8 +18,11 @@ result. Other columns are not looked at. A very long text without an empty line
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,14 +70,21 @@ TEMPLATES = sorted({(family, text) for family, names in NAMES.items() for text i
                    | {(family, text) for family, texts in SENTENCES.items() for text in texts})
 FAMILIES = ["unknown", *sorted(NAMES)]
 LICENCE_WORD = r"(?i)licen[sc]|copyright|permission|redistribution|public domain|spdx|creative commons|\bcc[ -]by\b|\bcc0\b|\b[al]?gpl"
+#: Every licence word holds one of these; they are found much faster than the pattern.
+LICENCE_PARTS = ["licen", "copyright", "permission", "redistribution", "public domain", "spdx", "creative commons", "cc by", "cc-by", "cc0", "gpl"]
 PARAGRAPH, SENTENCE = r"\n[ \t\r]*\n\s*", r"(?<=[.!?])\s+(?=[^\p{Ll}\p{N}\s])"
-FEATURES, TRAIN_SENTENCES, LEAST_SHARE = 1 << 14, 8000, 0.75
+LEAST_SHARE = 0.75
 
 
 def plain(text: Column) -> Column:
     """Lower-case words of a text, one blank apart; dots stay inside numbers and before them."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?! ?[0-9])", " ")
-    return F.trim(F.regexp_replace(words, " +", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"(?:[^a-z0-9\p{L}\p{N}.]++|\.(?! ?[0-9]))+", " "))
+
+
+def has_licence_word(text: Column) -> Column:
+    """Whether ``text`` has a licence word; it is put in lower case once, and the pattern reads only likely texts."""
+    likely = F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [F.contains(low, F.lit(part)) for part in LICENCE_PARTS]))
+    return likely & text.rlike(LICENCE_WORD)
 
 
 def sentences(text: Column) -> Column:
@@ -84,43 +95,46 @@ def sentences(text: Column) -> Column:
 
 def notices(docs: DataFrame) -> DataFrame:
     """(doc_id, paragraph, place, words) of every sentence with a licence word; ``place`` counts those of the text."""
-    found = F.filter(sentences(F.col("text")), lambda s: s["sentence"].rlike(LICENCE_WORD))
-    return docs.where(F.col("text").rlike(LICENCE_WORD)).select("doc_id", F.posexplode(found).alias("place", "s")).select(
-        "doc_id", "s.paragraph", "place", plain(F.col("s.sentence")).alias("words"))
+    found = F.filter(sentences(F.col("text")), lambda s: has_licence_word(s["sentence"]))
+    return docs.where(has_licence_word(F.col("text"))).select("doc_id", F.posexplode(found).alias("place", "s")).select(
+        "doc_id", "s.paragraph", "place", F.split(plain(F.col("s.sentence")), " ").alias("words"))
+
+
+def vocabulary() -> list[str]:
+    """Words and word pairs of all templates and of the sentences that name no licence."""
+    texts = [text.split() for text in [*OTHER, *(text for _, text in TEMPLATES)]]
+    return sorted({w for t in texts for w in t} | {f"{a} {b}" for t in texts for a, b in zip(t, t[1:], strict=False)})
 
 
 def described(rows: DataFrame) -> DataFrame:
-    """``rows`` (words, ...) with ``pairs`` and the sparse vector of words and word pairs."""
-    single = F.split("words", " ")
-    pairs = F.array_distinct(F.zip_with(F.slice(single, F.lit(1), F.size(single) - 1), F.slice(single, F.lit(2), F.size(single)),
-                                        lambda a, b: F.concat_ws(" ", a, b)))
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True).transform(
-        rows.withColumn("pairs", pairs).withColumn("grams", F.concat(single, "pairs")))
+    """``rows`` (words, ...) with ``pairs`` and the sparse vector of known words and word pairs."""
+    d = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows).withColumn("grams", F.concat("words", "pairs"))
+    model = CountVectorizerModel.from_vocabulary(vocabulary(), inputCol="grams", outputCol="features")
+    return model.setBinary(True).transform(d).drop("grams")
 
 
-def ordinary_sentences(docs: DataFrame, size: int = TRAIN_SENTENCES) -> DataFrame:
-    """(words, part) of sentences without a licence word, from about ``size`` texts, one each; ``part`` is a hash from 0 to 3."""
-    texts = docs.where("text is not null").select("text")
-    share = size / max(size, texts.count())
-    place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.size("all"), F.lit(1))).cast("int")
-    d = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).withColumn("all", sentences(F.col("text")))
-    return d.select(F.get("all", place)["sentence"].alias("sentence")).where(~F.col("sentence").rlike(LICENCE_WORD)).select(
-        plain(F.col("sentence")).alias("words"), F.pmod(F.xxhash64("sentence"), F.lit(4)).alias("part"))
+def ordinary_sentences(docs: DataFrame) -> DataFrame:
+    """(words, part) of every sentence without a licence word; ``part`` is a hash from 0 to 3."""
+    d = docs.where("text is not null").select(F.explode(sentences(F.col("text"))["sentence"]).alias("sentence"))
+    return d.where(~has_licence_word(F.col("sentence"))).select(
+        F.split(plain(F.col("sentence")), " ").alias("words"), F.pmod(F.xxhash64("sentence"), F.lit(4)).alias("part"))
 
 
 def training_rows(ordinary: DataFrame) -> DataFrame:
-    """(words, label): the templates alone and inside half of the ordinary sentences, and a quarter of these as they are."""
-    spark = ordinary.sparkSession
+    """(features, label, n): half of the ordinary sentences with a template inside, the others as they are.
+
+    A quarter has no label and is for calibration. ``n`` counts the sentences with these features.
+    """
     known = [(FAMILIES.index(family), text) for family, text in TEMPLATES] + [(0, text) for text in OTHER]
-    table = spark.createDataFrame([(i, float(label), text) for i, (label, text) in enumerate(known)], "n int, label double, template string")
-    words = F.split("words", " ")
-    half = (F.size(words) / 2).cast("int")
-    mixed = ordinary.where("part < 2").withColumn("n", F.pmod(F.xxhash64("words"), F.lit(len(known))).cast("int")).join(
-        F.broadcast(table), "n")
-    before, after = F.array_join(F.slice(words, F.lit(1), half), " "), F.array_join(F.slice(words, half + 1, F.size(words)), " ")
-    mixed = mixed.select(F.trim(F.concat_ws(" ", before, "template", after)).alias("words"), "label")
+    table = ordinary.sparkSession.createDataFrame(
+        [(i, float(label), text.split()) for i, (label, text) in enumerate(known)], "place int, label double, template array<string>")
+    place = F.when(F.col("part") < 2, F.pmod(F.xxhash64("words"), F.lit(len(known))).cast("int"))
+    half = (F.size("words") / 2).cast("int")
+    mixed = F.concat(F.slice("words", F.lit(1), half), "template", F.slice("words", half + 1, F.size("words")))
+    inside = ordinary.withColumn("place", place).join(F.broadcast(table), "place", "left").select(
+        F.coalesce(mixed, "words").alias("words"), F.when(F.col("part") == 2, 0.0).otherwise(F.col("label")).alias("label"))
     alone = table.select(F.col("template").alias("words"), "label")
-    return alone.union(mixed).union(ordinary.where("part = 2").select("words", F.lit(0.0).alias("label")))
+    return described(alone.union(inside)).groupBy("features", "label").agg(F.count("*").alias("n"))
 
 
 def best_templates(found: DataFrame) -> DataFrame:
@@ -128,7 +142,7 @@ def best_templates(found: DataFrame) -> DataFrame:
     rows = [(i, family, len(pairs), pair) for i, (family, text) in enumerate(TEMPLATES)
             if (pairs := {f"{a} {b}" for a, b in zip(text.split(), text.split()[1:], strict=False)}) for pair in sorted(pairs)]
     table = found.sparkSession.createDataFrame(rows, "template int, family string, size int, pair string")
-    d = found.select("id", F.explode("pairs").alias("pair")).join(F.broadcast(table), "pair").groupBy("id", "template", "family", "size").agg(
+    d = found.select("id", F.explode(F.array_distinct("pairs")).alias("pair")).join(F.broadcast(table), "pair").groupBy("id", "template", "family", "size").agg(
         F.count("*").alias("held")).where(F.col("held") >= LEAST_SHARE * F.col("size"))
     best = F.max(F.struct("held", (F.col("held") / F.col("size")).alias("share"), "family"))
     return d.groupBy("id").agg(best.alias("b")).select("id", F.col("b.family").alias("template_family"), F.col("b.share").alias("template_share"))
@@ -140,13 +154,14 @@ def classify(spark: SparkSession, docs: DataFrame, doubt: float = 0.001) -> Data
     At most a share ``doubt`` of ordinary sentences reaches the probability that a family needs.
     """
     found = materialize(spark, notices(docs).withColumn("id", F.monotonically_increasing_id()), "licence_notices")
-    ordinary = materialize(spark, ordinary_sentences(docs), "licence_training")
-    rows = described(training_rows(ordinary)).select("features", "label")
-    model = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial").fit(rows)
+    rows = materialize(spark, training_rows(ordinary_sentences(docs)), "licence_training")
+    model = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial", weightCol="n").fit(rows.where("label is not null"))
 
     chances = vector_to_array("probability")
     best = F.array_max(F.slice(chances, 2, len(FAMILIES)))
-    least = model.transform(described(ordinary.where("part = 3"))).agg(F.percentile_approx(best, 1 - doubt, 10_000)).first()[0]
+    # rounded up to a millionth, so that few different values are counted
+    least = model.transform(rows.where("label is null")).agg(
+        F.percentile(F.ceil(best * 1_000_000) / 1_000_000, 1 - doubt, F.col("n"))).first()[0]
     found = described(found)
     scored = model.transform(found).select("id", "doc_id", "paragraph", "place", best.alias("probability"), F.get(
         F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int")).alias("predicted"))

@@ -46,3 +46,11 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, r.paragraph, r.place, r.family) for r in licences.classify(spark, d).collect())
     assert got == [(0, 0, 0, "MIT"), (1, 0, 0, "MIT"), (1, 0, 0, "MIT"), (3, 0, 0, "MIT")]
     assert licences.classify(spark, d.limit(0)).count() == 0
+
+
+def test_every_ordinary_sentence_counts(spark):
+    docs = spark.createDataFrame([(1, PROSE), (2, f"{PROSE}\n\n{PROSE}\nReleased under the MIT License."), (3, None)], "doc_id long, text string")
+    ordinary = licences.ordinary_sentences(docs)
+    assert ordinary.count() == 3 * 40
+    known = len(licences.TEMPLATES) + len(licences.OTHER)
+    assert licences.training_rows(ordinary).agg({"n": "sum"}).first()[0] == 3 * 40 + known
