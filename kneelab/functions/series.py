stream_breach_monitor: the session log gets block lengths and markers from one hourly table

Symptom: stream_breach_monitor parses its landed JSON events six times, five of them to write the session log.
Evidence: over 640,000 events it read 4,486,448 rows and used 1,311 JVM CPU seconds a GB; block lengths, start markers and end markers each scanned all events again.
Fix: one scan counts the events per session and hour and keeps first and last time; block lengths and both markers come from that small table.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 868 -> 821 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 17.98 -> 9.10 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 3655 -> 3171 s, shuffle 5.42 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 108.27 -> 54.78 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 1012 -> 695 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 17.98 -> 9.10 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -39,14 +39,17 @@ def time_block(ts: str, seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def sized_block(df: DataFrame, keys: Sequence[str], ts: str, rows: int = 1_000_000, seconds: int = 3600) -> Column:
+def sized_block(df: DataFrame, keys: Sequence[str], ts: str, rows: int = 1_000_000, seconds: int = 3600,
+                weight: str | None = None) -> Column:
     """Block id of a timestamp, in blocks that hold about ``rows`` rows of one series at most.
 
     The busiest stretch of ``seconds`` decides: blocks are that long, or
     shorter in proportion to its rows, down to a millisecond. Its count is a subquery of
-    the plan that uses the blocks, so nothing runs before.
+    the plan that uses the blocks, so nothing runs before. ``weight`` names
+    a column of ``df`` with the number of rows that each of its rows stands for.
     """
-    counts = df.groupBy(*keys, time_block(ts, seconds)).agg(F.count("*").alias("n"))
+    n = F.sum(weight) if weight else F.count("*")
+    counts = df.groupBy(*keys, time_block(ts, seconds)).agg(n.alias("n"))
     parts = F.least(F.greatest(F.ceil(F.max("n") / F.lit(rows)), F.lit(1)), F.lit(seconds * 1000))
     width = counts.agg(F.coalesce(F.lit(seconds * 1_000_000) / parts, F.lit(1.0)).cast("long").alias("width"))
     return F.floor(F.unix_micros(F.col(ts)) / width.scalar()).cast("long")

@@ -25,7 +25,7 @@ from kneelab.operators import live as L
 from kneelab.operators import monitoring as Q
 from kneelab.operators import runs as R
 from kneelab.plans import inputs
-from kneelab.session import work_dir
+from kneelab.session import materialize, work_dir
 from kneelab.sources.tables import read_table, stream_table
 from kneelab.streaming import sinks
 
@@ -85,14 +85,18 @@ def write_session_log(spark: SparkSession, scored: DataFrame, root: str) -> Data
     Markers go outside the event folder, whose readers trust its own files.
     """
     events = scored.where(F.col("model_output.breach_probability").isNotNull())
+    # one row per session and hour gives both the block length and the markers
+    hours = events.groupBy("session_id", "service_id", "day", series.time_block("logged_at").alias("hour")).agg(
+        F.min("logged_at").alias("logged_at"), F.max("logged_at").alias("last_at"), F.count(F.lit(1)).alias("n"))
+    hours = materialize(spark, hours, "session_hours")
+
     numbered = series.positions(events, ["session_id"], [F.col("logged_at"), F.col("event_id")],
-                                series.sized_block(events, ["session_id"], "logged_at"), out="_pos")
+                                series.sized_block(hours, ["session_id"], "logged_at", weight="n"), out="_pos")
     numbered = numbered.withColumns({"log_type": F.lit("INFERENCE_EVENT"), "run_index": F.col("_pos") - F.lit(1)})
     numbered.drop("_pos").write.mode("overwrite").options(**JSON_OPTIONS).json(f"{root}/log/events")
 
-    sessions = events.groupBy("session_id", "service_id", "day").agg(
-        F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"),
-        F.count(F.lit(1)).alias("n"))
+    sessions = hours.groupBy("session_id", "service_id", "day").agg(
+        F.min("logged_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n"))
     start = sessions.select("session_id", "service_id", "day", F.lit("SESSION_START").alias("log_type"),
                             F.col("first_at").alias("logged_at"), F.lit(None).cast("long").alias("total_events"))
     end = sessions.select("session_id", "service_id", "day", F.lit("SESSION_END").alias("log_type"),

@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kneelab.plans import log_jobs, stream_jobs
 from kneelab.sources.tables import INFERENCE_LOG, LOAD_RUNS, TELEMETRY_STREAM, stream_path
@@ -126,6 +127,35 @@ def test_session_log_is_nested_json_with_markers_apart(spark, sf001, tmp_path):
     assert (ev.groupby("session_id").size() == ends.loc[ev["session_id"].unique()]).all()
 
 
+def counting_reads(spark, df):
+    """``df``, and an accumulator that counts the rows each time any plan reads them."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    return df.mapInArrow(count, df.schema), seen
+
+
+def test_session_log_reads_the_landed_events_three_times_at_most(spark, sf001, tmp_path):
+    root = str(tmp_path / "monitor")
+    scored = stream_jobs.land_scored_events(spark, sf001, root)
+    counted, seen = counting_reads(spark, scored)
+    stream_jobs.write_session_log(spark, counted, root)
+    assert scored.count() <= seen.value <= 3 * scored.count()
+
+
+def test_events_without_a_time_are_counted_in_markers_but_not_numbered(spark, sf001, tmp_path):
+    scored = stream_jobs.land_scored_events(spark, sf001, str(tmp_path / "monitor"))
+    one = scored.where("service_id = 1 AND model_output.breach_probability IS NOT NULL").limit(5).localCheckpoint()
+    lost = one.withColumns({c: F.lit(None).cast(one.schema[c].dataType) for c in ("session_id", "logged_at", "day")})
+    log = stream_jobs.write_session_log(spark, lost, str(tmp_path / "lost")).collect()
+    assert sorted((r.log_type, r.service_id, r.day, r.total_events) for r in log) == [
+        ("SESSION_END", 1, None, 5), ("SESSION_START", 1, None, None)]
+
+
 def test_aggregates_over_an_empty_stream_are_empty_tables(spark, tmp_path):
     from kneelab.streaming import sinks
     src = tmp_path / "nothing_yet"
