@@ -76,7 +76,7 @@ def land_scored_events(spark: SparkSession, data_dir: str, root: str) -> DataFra
     return spark.read.schema(_record_schema(spark, data_dir)).options(**JSON_OPTIONS).json(f"{root}/scored")
 
 
-def write_session_log(spark: SparkSession, scored: DataFrame, root: str) -> DataFrame:
+def write_session_log(spark: SparkSession, scored: DataFrame, root: str, block_rows: int = 1_000_000) -> DataFrame:
     """Write the monitor's session log: numbered events, and start and end markers in their own folder.
 
     A session is one service and UTC day. ``run_index`` numbers a session's
@@ -85,13 +85,16 @@ def write_session_log(spark: SparkSession, scored: DataFrame, root: str) -> Data
     Markers go outside the event folder, whose readers trust its own files.
     """
     events = scored.where(F.col("model_output.breach_probability").isNotNull())
-    # one row per session and hour gives both the block length and the markers
+    # one row per session and hour gives the block length, the block sizes and the markers
     hours = events.groupBy("session_id", "service_id", "day", series.time_block("logged_at").alias("hour")).agg(
         F.min("logged_at").alias("logged_at"), F.max("logged_at").alias("last_at"), F.count(F.lit(1)).alias("n"))
     hours = materialize(spark, hours, "session_hours")
 
+    # blocks are whole hours, already counted, unless a session has an hour of more than block_rows events
+    busy = hours.groupBy("session_id", "hour").agg(F.sum("n").alias("n")).where(F.col("n") > F.lit(block_rows))
     numbered = series.positions(events, ["session_id"], [F.col("logged_at"), F.col("event_id")],
-                                series.sized_block(hours, ["session_id"], "logged_at", weight="n"), out="_pos")
+                                series.sized_block(hours, ["session_id"], "logged_at", block_rows, weight="n"),
+                                out="_pos", counted=hours if busy.isEmpty() else None)
     numbered = numbered.withColumns({"log_type": F.lit("INFERENCE_EVENT"), "run_index": F.col("_pos") - F.lit(1)})
     numbered.drop("_pos").write.mode("overwrite").options(**JSON_OPTIONS).json(f"{root}/log/events")
 

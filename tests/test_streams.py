@@ -139,12 +139,25 @@ def counting_reads(spark, df):
     return df.mapInArrow(count, df.schema), seen
 
 
-def test_session_log_reads_the_landed_events_three_times_at_most(spark, sf001, tmp_path):
+def test_session_log_reads_the_landed_events_twice_at_most(spark, sf001, tmp_path):
     root = str(tmp_path / "monitor")
     scored = stream_jobs.land_scored_events(spark, sf001, root)
     counted, seen = counting_reads(spark, scored)
     stream_jobs.write_session_log(spark, counted, root)
-    assert scored.count() <= seen.value <= 3 * scored.count()
+    assert scored.count() <= seen.value <= 2 * scored.count()
+
+
+def test_session_log_numbers_busy_hours_in_shorter_blocks(spark, sf001, tmp_path):
+    scored = stream_jobs.land_scored_events(spark, sf001, str(tmp_path / "monitor"))
+    # made up for the test: all events of a service within one hour, some at the same second
+    packed = scored.withColumns({
+        "day": F.lit("2026-02-02").cast("date"), "session_id": F.concat(F.lit("svc-"), F.col("service_id").cast("string")),
+        "logged_at": F.timestamp_seconds(F.unix_date(F.col("day")) * 86_400 + F.pmod("event_id", F.lit(7)) * 500)})
+    assert packed.groupBy("session_id").count().where("count > 6").count() > 1
+    logs = [stream_jobs.write_session_log(spark, packed, str(tmp_path / f"{n}"), block_rows=n)
+            .select("session_id", "log_type", "run_index", "event_id", "total_events") for n in (3, 1_000_000)]
+    assert logs[0].count() == logs[1].count() > 0
+    assert logs[0].exceptAll(logs[1]).isEmpty()
 
 
 def test_events_without_a_time_are_counted_in_markers_but_not_numbered(spark, sf001, tmp_path):
