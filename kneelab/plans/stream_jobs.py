stream_breach_monitor: the session log reads its hourly table three times, not five

Symptom: stream_breach_monitor reads and regroups the table of hourly event counts again for each use while it writes the session log.
Evidence: over 640,000 events the plan had 17 exchanges and 26 hash aggregates and read 2,700,848 rows; block length, its check, start markers and end markers each scanned the hourly table.
Fix: the largest hourly count is read once and decides whether whole hours serve as blocks; both markers of a session come from one row.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 868 -> 821 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 17.98 -> 9.10 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 3655 -> 3171 s, shuffle 5.42 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 108.27 -> 54.78 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 1012 -> 695 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 17.98 -> 9.10 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -91,23 +91,25 @@ def write_session_log(spark: SparkSession, scored: DataFrame, root: str, block_r
     hours = materialize(spark, hours, "session_hours")
 
     # blocks are whole hours, already counted, unless a session has an hour of more than block_rows events
-    busy = hours.groupBy("session_id", "hour").agg(F.sum("n").alias("n")).where(F.col("n") > F.lit(block_rows))
-    numbered = series.positions(events, ["session_id"], [F.col("logged_at"), F.col("event_id")],
-                                series.sized_block(hours, ["session_id"], "logged_at", block_rows, weight="n"),
-                                out="_pos", counted=hours if busy.isEmpty() else None)
+    busy = (hours.agg(F.max("n")).first()[0] or 0) > block_rows
+    block = (series.sized_block(hours, ["session_id"], "logged_at", block_rows, weight="n") if busy
+             else series.time_block("logged_at"))
+    numbered = series.positions(events, ["session_id"], [F.col("logged_at"), F.col("event_id")], block, out="_pos",
+                                counted=None if busy else hours)
     numbered = numbered.withColumns({"log_type": F.lit("INFERENCE_EVENT"), "run_index": F.col("_pos") - F.lit(1)})
     numbered.drop("_pos").write.mode("overwrite").options(**JSON_OPTIONS).json(f"{root}/log/events")
 
     sessions = hours.groupBy("session_id", "service_id", "day").agg(
         F.min("logged_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n"))
-    start = sessions.select("session_id", "service_id", "day", F.lit("SESSION_START").alias("log_type"),
-                            F.col("first_at").alias("logged_at"), F.lit(None).cast("long").alias("total_events"))
-    end = sessions.select("session_id", "service_id", "day", F.lit("SESSION_END").alias("log_type"),
-                          F.col("last_at").alias("logged_at"), F.col("n").alias("total_events"))
-    start.unionByName(end).write.mode("overwrite").options(**JSON_OPTIONS).json(f"{root}/log/markers")
+    start = F.struct(F.lit("SESSION_START").alias("log_type"), F.col("first_at").alias("logged_at"),
+                     F.lit(None).cast("long").alias("total_events"))
+    end = F.struct(F.lit("SESSION_END").alias("log_type"), F.col("last_at").alias("logged_at"),
+                   F.col("n").alias("total_events"))
+    markers = sessions.select("session_id", "service_id", "day", F.inline(F.array(start, end)))
+    markers.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{root}/log/markers")
 
     ev = spark.read.schema(numbered.drop("_pos").schema).options(**JSON_OPTIONS).json(f"{root}/log/events")
-    mk = spark.read.schema(start.schema).options(**JSON_OPTIONS).json(f"{root}/log/markers")
+    mk = spark.read.schema(markers.schema).options(**JSON_OPTIONS).json(f"{root}/log/markers")
     return ev.unionByName(mk, allowMissingColumns=True)
 
 

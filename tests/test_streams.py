@@ -147,6 +147,22 @@ def test_session_log_reads_the_landed_events_twice_at_most(spark, sf001, tmp_pat
     assert scored.count() <= seen.value <= 2 * scored.count()
 
 
+def test_session_log_reads_its_hourly_table_three_times_at_most(spark, sf001, tmp_path, monkeypatch):
+    scored = stream_jobs.land_scored_events(spark, sf001, str(tmp_path / "monitor"))
+    tables, write = [], stream_jobs.materialize
+
+    def materialize(*args):
+        table = write(*args)
+        counted, seen = counting_reads(spark, table)
+        tables.append((table, seen))
+        return counted
+
+    monkeypatch.setattr(stream_jobs, "materialize", materialize)
+    stream_jobs.write_session_log(spark, scored, str(tmp_path / "log"))
+    [(hours, seen)] = tables
+    assert 0 < seen.value <= 3 * hours.count()
+
+
 def test_session_log_numbers_busy_hours_in_shorter_blocks(spark, sf001, tmp_path):
     scored = stream_jobs.land_scored_events(spark, sf001, str(tmp_path / "monitor"))
     # made up for the test: all events of a service within one hour, some at the same second
