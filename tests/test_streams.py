@@ -185,6 +185,23 @@ def test_events_without_a_time_are_counted_in_markers_but_not_numbered(spark, sf
         ("SESSION_END", 1, None, 5), ("SESSION_START", 1, None, None)]
 
 
+def test_changelog_is_merged_only_when_it_has_several_micro_batches(spark, tmp_path):
+    from kneelab.streaming import sinks
+    path = str(tmp_path / "changes")
+
+    def land(batch_id, rows):
+        spark.createDataFrame(rows, "n long, k string, v double").write.parquet(f"{path}/batch_id={batch_id}")
+        table = sinks.latest(spark, path, ["k"])
+        assert table.columns == ["k", "n", "v"]
+        shuffled = "Exchange" in table._jdf.queryExecution().executedPlan().toString()
+        return shuffled, {r.k: (r.n, r.v) for r in table.collect()}
+
+    assert land(0, [(1, "a", 1.0), (1, "b", None), (2, None, 3.0)]) == (
+        False, {"a": (1, 1.0), "b": (1, None), None: (2, 3.0)})
+    assert land(1, [(5, "a", None), (4, None, 3.5), (1, "c", 0.0)]) == (
+        True, {"a": (5, None), "b": (1, None), None: (4, 3.5), "c": (1, 0.0)})
+
+
 def test_aggregates_over_an_empty_stream_are_empty_tables(spark, tmp_path):
     from kneelab.streaming import sinks
     src = tmp_path / "nothing_yet"
