monitor_event_log: JSON event times are parsed by Spark's default reader

Symptom: monitor_event_log spends most of its CPU time on parsing JSON lines: the landed events twice, then the finished log.
Evidence: over 640,000 events it used 876 JVM CPU seconds a GB; over ten copies of them the three JSON scans took 199 of 335 CPU seconds, part of it in the custom timestamp format.
Fix: the format is needed only to write microseconds; readers leave it out, and the default parser returns the same times.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 882 -> 794 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 9.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 3451 -> 2663 s, shuffle 5.42 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 109.59 -> 56.10 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 959 -> 766 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 9.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -29,7 +29,7 @@ from kneelab.session import materialize, work_dir
 from kneelab.sources.tables import read_table, stream_table
 from kneelab.streaming import sinks
 
-# Microsecond timestamps survive a JSON round trip only with an explicit format.
+# Microsecond timestamps are written to JSON only with an explicit format; the default reader parses them, and faster.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 TELEMETRY_COLUMNS = ("event_id", "service_id", "host", "event_time", "arrival_time", "batch_size", "latency_ms",
@@ -73,7 +73,7 @@ def land_scored_events(spark: SparkSession, data_dir: str, root: str) -> DataFra
     """Score the live stream and land one nested JSON line per event (with its session) exactly once."""
     scored = L.log_record(L.score_events(telemetry(spark, data_dir), _models(spark, data_dir)))
     sinks.append_files(scored, f"{root}/scored", f"{root}/checkpoint", fmt="json", options=JSON_OPTIONS)
-    return spark.read.schema(_record_schema(spark, data_dir)).options(**JSON_OPTIONS).json(f"{root}/scored")
+    return spark.read.schema(_record_schema(spark, data_dir)).json(f"{root}/scored")
 
 
 def write_session_log(spark: SparkSession, scored: DataFrame, root: str, block_rows: int = 1_000_000) -> DataFrame:
@@ -108,8 +108,8 @@ def write_session_log(spark: SparkSession, scored: DataFrame, root: str, block_r
     markers = sessions.select("session_id", "service_id", "day", F.inline(F.array(start, end)))
     markers.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{root}/log/markers")
 
-    ev = spark.read.schema(numbered.drop("_pos").schema).options(**JSON_OPTIONS).json(f"{root}/log/events")
-    mk = spark.read.schema(markers.schema).options(**JSON_OPTIONS).json(f"{root}/log/markers")
+    ev = spark.read.schema(numbered.drop("_pos").schema).json(f"{root}/log/events")
+    mk = spark.read.schema(markers.schema).json(f"{root}/log/markers")
     return ev.unionByName(mk, allowMissingColumns=True)
 
 
@@ -144,7 +144,7 @@ def monitor_log_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "monitor_log_outcomes")
     write_session_log(spark, land_scored_events(spark, data_dir, root), root)
     schema = _record_schema(spark, data_dir).add("log_type", "string").add("run_index", "long")
-    log = spark.read.schema(schema).options(**JSON_OPTIONS).json(f"{root}/log/events")
+    log = spark.read.schema(schema).json(f"{root}/log/events")
     ev = log.where(F.col("log_type") == "INFERENCE_EVENT").select(
         "event_id", "service_id", "session_id", "run_index", "logged_at",
         F.col("model_output.breach_probability").alias("breach_probability"),

@@ -176,6 +176,15 @@ def test_session_log_numbers_busy_hours_in_shorter_blocks(spark, sf001, tmp_path
     assert logs[0].exceptAll(logs[1]).isEmpty()
 
 
+def test_log_times_keep_their_microseconds(spark, sf001, tmp_path):
+    scored = stream_jobs.land_scored_events(spark, sf001, str(tmp_path / "monitor"))
+    # made up for the test: times before and after 1970, down to the microsecond
+    micros = F.pmod("event_id", F.lit(97)) * 31_234_567_891_234 - 1_500_000_000_000_001
+    log = stream_jobs.write_session_log(spark, scored.withColumn("logged_at", F.timestamp_micros(micros)), str(tmp_path / "log"))
+    events = log.where("log_type = 'INFERENCE_EVENT'")
+    assert events.count() == events.where(F.unix_micros("logged_at") == micros).count() > 0
+
+
 def test_events_without_a_time_are_counted_in_markers_but_not_numbered(spark, sf001, tmp_path):
     scored = stream_jobs.land_scored_events(spark, sf001, str(tmp_path / "monitor"))
     one = scored.where("service_id = 1 AND model_output.breach_probability IS NOT NULL").limit(5).localCheckpoint()
